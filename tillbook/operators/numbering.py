@@ -53,3 +53,39 @@ def number_rows(
         .withColumn(name, (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).cast("bigint"))
         .drop("_part", "_rid", "_first", "_offset")
     )
+
+
+def running_max_before(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_col: str,
+    value_col: str,
+    name: str,
+) -> DataFrame:
+    """Add ``name`` = max of ``value_col`` over the earlier rows of the group
+    (strictly smaller ``order_col``, which must be unique within a group);
+    null values are ignored, null when there is none.
+
+    Same slicing as ``number_rows``: a global range sort splits a hot group
+    into slices; each slice takes a running max inside itself and the max of
+    all earlier slices from a small per-slice table.
+    """
+    tagged = (
+        df.orderBy(*[F.col(c) for c in group_cols], F.col(order_col))
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    slices = tagged.groupBy(*group_cols, "_part").agg(F.max(value_col).alias("_slice_max"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.withColumn("_carried", F.max("_slice_max").over(earlier)).drop("_slice_max")
+    inside = (
+        Window.partitionBy(*group_cols, "_part")
+        .orderBy(order_col)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        tagged.withColumn("_local", F.max(value_col).over(inside))
+        .join(slices, [*group_cols, "_part"], "inner")
+        .withColumn(name, F.greatest("_local", "_carried"))
+        .drop("_part", "_local", "_carried")
+    )

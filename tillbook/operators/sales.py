@@ -85,21 +85,33 @@ def exportable_tickets(
     *,
     date_col: str = DEFAULT_DATE_COL,
     stores: DataFrame | None = None,
+    store_dates: bool = True,
     first_day: date | str | None = None,
     last_day: date | str | None = None,
 ) -> DataFrame:
     """Uncancelled tickets with a known sale time, optionally in a day range.
 
-    With ``stores`` each till uses its own VAT rate and sale-time column
-    (defaults for tills missing from ``stores``); otherwise ``date_col`` and
-    the rate given later apply to all.  Output columns: ``device_id,
-    ticket_id, user_id, sale_time, business_date`` and, with ``stores``,
-    ``store_rate``.
+    With ``stores`` each till uses its own VAT rate and, when
+    ``store_dates`` is true, its own sale-time column (defaults for tills
+    missing from ``stores``); otherwise ``date_col`` and the rate given later
+    apply to all.  Output columns: ``device_id, ticket_id, user_id,
+    sale_time, business_date`` and, with ``stores``, ``store_rate``.
     """
     first = as_date(first_day) if first_day is not None else None
     last = as_date(last_day) if last_day is not None else None
     t = tickets.where(active("is_annule"))
-    if stores is None:
+    if stores is not None and not store_dates:
+        check_date_col(tickets, date_col)
+        if first is not None:
+            t = t.where(on_days(date_col, first, last))
+        t = t.join(store_settings(stores), "device_id", "left").select(
+            "device_id",
+            F.col("id").alias("ticket_id"),
+            "user_id",
+            F.col(date_col).alias("sale_time"),
+            F.coalesce(F.col("store_rate"), money.rate_lit(DEFAULT_VAT_RATE)).alias("store_rate"),
+        )
+    elif stores is None:
         check_date_col(tickets, date_col)
         if first is not None:
             t = t.where(on_days(date_col, first, last))
@@ -150,6 +162,7 @@ def sale_lines(
     vat_rate: Decimal | float | int | str = DEFAULT_VAT_RATE,
     date_col: str = DEFAULT_DATE_COL,
     stores: DataFrame | None = None,
+    store_dates: bool = True,
     first_day: date | str | None = None,
     last_day: date | str | None = None,
 ) -> DataFrame:
@@ -159,7 +172,9 @@ def sale_lines(
     libelle, quantite, mtt_total, sale_time, user_id, vat_rate`` and, when
     ``cashiers`` is given, ``usr_nom`` (the same-till cashier's login or null).
     """
-    t = exportable_tickets(tickets, date_col=date_col, stores=stores, first_day=first_day, last_day=last_day)
+    t = exportable_tickets(
+        tickets, date_col=date_col, stores=stores, store_dates=store_dates, first_day=first_day, last_day=last_day
+    )
     rate = F.col("store_rate") if stores is not None else money.rate_lit(vat_rate)
     out = exportable_line_items(lines).join(t, ["device_id", "ticket_id"], "inner").withColumn(
         "vat_rate", rate.cast(money.RATE)
