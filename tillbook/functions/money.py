@@ -29,7 +29,9 @@ RATE = T.DecimalType(7, 4)
 CENTS = T.DecimalType(20, 2)
 CENTS_SUM = T.DecimalType(30, 2)
 
-_HUNDRED = F.lit(100).cast(T.DecimalType(3, 0))
+
+def _hundred() -> Column:
+    return F.lit(100).cast(T.DecimalType(3, 0))
 
 
 def _col(c: Column | str) -> Column:
@@ -59,13 +61,13 @@ def gross(amount: Column | str) -> Column:
 def net(amount: Column | str, rate: Column) -> Column:
     """Amount with VAT removed: ``amount * 100 / (100 + r)``, rounded once."""
     r = rate.cast(RATE)
-    return to_cents(F.try_divide(_col(amount).cast(AMOUNT) * _HUNDRED, _HUNDRED + r))
+    return to_cents(F.try_divide(_col(amount).cast(AMOUNT) * _hundred(), _hundred() + r))
 
 
 def vat(amount: Column | str, rate: Column) -> Column:
     """VAT part: ``amount * r / (100 + r)``, rounded once."""
     r = rate.cast(RATE)
-    return to_cents(F.try_divide(_col(amount).cast(AMOUNT) * r, _HUNDRED + r))
+    return to_cents(F.try_divide(_col(amount).cast(AMOUNT) * r, _hundred() + r))
 
 
 def cents_sum(value: Column) -> Column:

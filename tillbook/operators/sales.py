@@ -88,6 +88,7 @@ def exportable_tickets(
     store_dates: bool = True,
     first_day: date | str | None = None,
     last_day: date | str | None = None,
+    require_time: bool = True,
 ) -> DataFrame:
     """Uncancelled tickets with a known sale time, optionally in a day range.
 
@@ -95,7 +96,9 @@ def exportable_tickets(
     ``store_dates`` is true, its own sale-time column (defaults for tills
     missing from ``stores``); otherwise ``date_col`` and the rate given later
     apply to all.  Output columns: ``device_id, ticket_id, user_id,
-    sale_time, business_date`` and, with ``stores``, ``store_rate``.
+    sale_time, business_date`` and, with ``stores``, ``store_rate``.  With
+    ``require_time`` false, tickets without a sale time stay (with a null
+    ``business_date``).
     """
     first = as_date(first_day) if first_day is not None else None
     last = as_date(last_day) if last_day is not None else None
@@ -137,7 +140,8 @@ def exportable_tickets(
         )
         if first is not None:
             t = t.where(on_days("sale_time", first, last))
-    t = t.where(F.col("sale_time").isNotNull())
+    if require_time:
+        t = t.where(F.col("sale_time").isNotNull())
     return t.withColumn("business_date", F.to_date("sale_time"))
 
 
@@ -165,6 +169,7 @@ def sale_lines(
     store_dates: bool = True,
     first_day: date | str | None = None,
     last_day: date | str | None = None,
+    require_time: bool = True,
 ) -> DataFrame:
     """Every exportable line with its ticket, sale time and VAT rate.
 
@@ -173,7 +178,13 @@ def sale_lines(
     ``cashiers`` is given, ``usr_nom`` (the same-till cashier's login or null).
     """
     t = exportable_tickets(
-        tickets, date_col=date_col, stores=stores, store_dates=store_dates, first_day=first_day, last_day=last_day
+        tickets,
+        date_col=date_col,
+        stores=stores,
+        store_dates=store_dates,
+        first_day=first_day,
+        last_day=last_day,
+        require_time=require_time,
     )
     rate = F.col("store_rate") if stores is not None else money.rate_lit(vat_rate)
     out = exportable_line_items(lines).join(t, ["device_id", "ticket_id"], "inner").withColumn(

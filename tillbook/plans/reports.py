@@ -284,8 +284,8 @@ def duplicate_line_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 DUPLICATE_LINE_REPORT_SQL = """
-SELECT device_id, mvm_caisse_id, idx_element, sum(copies) AS rows, count(*) AS distinct_rows,
-       sum(copies) - count(*) AS exact_copies
+SELECT device_id, mvm_caisse_id, idx_element, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS distinct_rows,
+       CAST(sum(copies) - count(*) AS BIGINT) AS exact_copies
 FROM (SELECT device_id, mvm_caisse_id, idx_element, article_id, libelle, quantite, mtt_total, is_annule,
              count(*) AS copies FROM ticket_lines GROUP BY ALL)
 GROUP BY device_id, mvm_caisse_id, idx_element HAVING sum(copies) > 1
@@ -366,7 +366,7 @@ def article_label_variants(spark: SparkSession, base: str) -> DataFrame:
 
 ARTICLE_LABEL_VARIANTS_SQL = """
 WITH n AS (SELECT article_id, libelle, count(*) AS n FROM ticket_lines WHERE libelle IS NOT NULL GROUP BY ALL)
-SELECT article_id, count(*) AS labels, sum(n) AS lines,
+SELECT article_id, count(*) AS labels, CAST(sum(n) AS BIGINT) AS lines,
        first(libelle ORDER BY n DESC, libelle) AS top_label
 FROM n GROUP BY article_id HAVING count(*) >= 2
 """
@@ -440,7 +440,7 @@ def approx_top_articles(spark: SparkSession, base: str, k: int = 20, share: floa
     lines are listed, most frequent first.
     """
     t = load_tables(spark, base)
-    counts = sale_lines(t.tickets, t.ticket_lines).groupBy("article_id").agg(F.count(F.lit(1)).alias("est_lines"))
+    counts = sale_lines(t.tickets, t.ticket_lines, require_time=False).groupBy("article_id").agg(F.count(F.lit(1)).alias("est_lines"))
     total = counts.agg(F.sum("est_lines")).first()[0] or 0
     return (
         counts.where(F.col("est_lines") >= F.lit(total * share))
@@ -450,6 +450,14 @@ def approx_top_articles(spark: SparkSession, base: str, k: int = 20, share: floa
     )
 
 
+APPROX_TOP_ARTICLES_SQL = f"""
+WITH c AS (SELECT article_id, count(*) AS est_lines FROM ({q.sale_lines(require_time=False)}) GROUP BY article_id),
+t AS (SELECT sum(est_lines) AS total FROM c)
+SELECT article_id, est_lines FROM c, t WHERE est_lines >= t.total * 0.01
+ORDER BY est_lines DESC, article_id LIMIT 20
+"""
+
+
 # --- ticket timing ------------------------------------------------------------------
 
 

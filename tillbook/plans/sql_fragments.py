@@ -81,7 +81,9 @@ EXPORT_HEADER_SQL = (
 )
 
 
-def sale_lines(date_col: str = "date_creation", rate: str = "10", per_store: bool = False) -> str:
+def sale_lines(
+    date_col: str = "date_creation", rate: str = "10", per_store: bool = False, require_time: bool = True
+) -> str:
     """CTE body of exportable lines with cashier name and VAT rate.
 
     Columns: device_id, ticket_id, idx_element, article_id, libelle, quantite,
@@ -106,7 +108,7 @@ def sale_lines(date_col: str = "date_creation", rate: str = "10", per_store: boo
     JOIN tickets t ON t.device_id = l.device_id AND t.id = l.mvm_caisse_id
     {store_join}
     LEFT JOIN cashiers c ON c.device_id = t.device_id AND c.id = t.user_id
-    WHERE {ACTIVE_TICKET} AND {ACTIVE_LINE} AND {NONZERO} AND {time_expr} IS NOT NULL
+    WHERE {ACTIVE_TICKET} AND {ACTIVE_LINE} AND {NONZERO} {f"AND {time_expr} IS NOT NULL" if require_time else ""}
     """
 
 
