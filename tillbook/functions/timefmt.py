@@ -17,23 +17,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _fraction(ts: Column) -> Column:
-    micros = F.date_format(ts, "SSSSSS")
-    return F.when(micros != F.lit("000000"), F.concat(F.lit("."), micros)).otherwise(F.lit(""))
-
-
 def time_of_day(ts: Column | str) -> Column:
     """``H:mm:ss`` with an unpadded hour (``9:05:03``), plus ``.ffffff`` when
-    the microseconds are non-zero; null for a null time."""
-    t = _col(ts)
-    return F.when(t.isNotNull(), F.concat(F.date_format(t, "H:mm:ss"), _fraction(t)))
+    the microseconds are non-zero; null for a null time.
+
+    One ``date_format`` call per row; the zero fraction is cut afterwards.
+    """
+    text = F.date_format(_col(ts), "H:mm:ss.SSSSSS")
+    return F.regexp_replace(text, r"\.000000$", "")
 
 
 def timestamp_text(ts: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss``, plus ``.ffffff`` when the microseconds are
     non-zero; null for a null time."""
-    t = _col(ts)
-    return F.when(t.isNotNull(), F.concat(F.date_format(t, "yyyy-MM-dd HH:mm:ss"), _fraction(t)))
+    text = F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return F.regexp_replace(text, r"\.000000$", "")
 
 
 def seconds_text(ts: Column | str) -> Column:
