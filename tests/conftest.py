@@ -26,6 +26,10 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import test helpers (such as fake endpoints) by module.
+    here = os.path.dirname(os.path.abspath(__file__))
+    paths = [here, os.path.dirname(here), os.environ.get("PYTHONPATH", "")]
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in paths if p)
     builder = (
         SparkSession.builder.master("local[4]")
         .appName("tillbook-tests")

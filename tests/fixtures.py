@@ -76,19 +76,13 @@ def as_stores(spark: SparkSession, devices=("store-0",)) -> dict[str, DataFrame]
         "ticket_lines": frame(spark, "ticket_lines", lines),
         "cashiers": frame(spark, "cashiers", cashiers),
         "stores": frame(spark, "stores", stores),
+        "outcomes": frame(spark, "outcomes", []),
+        "commands": frame(spark, "commands", []),
     }
 
 
 def write_snapshot(spark: SparkSession, folder: str, tables: dict[str, DataFrame]) -> str:
-    """Write tables as single Parquet files ``<folder>/<name>.parquet``."""
-    import os
-
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-
-    os.makedirs(folder, exist_ok=True)
+    """Write tables as ``<folder>/<name>.parquet`` tables."""
     for name, df in tables.items():
-        pdf = df.toPandas()
-        table = pa.Table.from_pandas(pdf, preserve_index=False)
-        pq.write_table(table, os.path.join(folder, f"{name}.parquet"))
+        df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
     return folder
