@@ -58,20 +58,22 @@ def number_rows(
 def running_max_before(
     df: DataFrame,
     group_cols: Sequence[str],
-    order_col: str,
+    order_cols: str | Sequence[str],
     value_col: str,
     name: str,
 ) -> DataFrame:
-    """Add ``name`` = max of ``value_col`` over the earlier rows of the group
-    (strictly smaller ``order_col``, which must be unique within a group);
-    null values are ignored, null when there is none.
+    """Add ``name`` = max of ``value_col`` over the rows sorted before this
+    one within its group; null values are ignored, null when there is none.
 
+    Rows tying on every order column are taken in some order, so the order
+    columns should be unique within a group unless ties cannot matter.
     Same slicing as ``number_rows``: a global range sort splits a hot group
     into slices; each slice takes a running max inside itself and the max of
     all earlier slices from a small per-slice table.
     """
+    order = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     tagged = (
-        df.orderBy(*[F.col(c) for c in group_cols], F.col(order_col))
+        df.orderBy(*[F.col(c) for c in group_cols], *[F.col(c) for c in order])
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
@@ -80,7 +82,7 @@ def running_max_before(
     slices = slices.withColumn("_carried", F.max("_slice_max").over(earlier)).drop("_slice_max")
     inside = (
         Window.partitionBy(*group_cols, "_part")
-        .orderBy(order_col)
+        .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (

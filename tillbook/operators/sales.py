@@ -186,13 +186,14 @@ def sale_lines(
         last_day=last_day,
         require_time=require_time,
     )
+    if cashiers is not None:
+        # Looked up per ticket, before the ticket-line join: tickets are a few
+        # times fewer than lines, and the big join stays on the ticket key.
+        t = with_cashier(t, cashiers)
     rate = F.col("store_rate") if stores is not None else money.rate_lit(vat_rate)
-    out = exportable_line_items(lines).join(t, ["device_id", "ticket_id"], "inner").withColumn(
+    return exportable_line_items(lines).join(t, ["device_id", "ticket_id"], "inner").withColumn(
         "vat_rate", rate.cast(money.RATE)
     )
-    if cashiers is not None:
-        out = with_cashier(out, cashiers)
-    return out
 
 
 def with_cashier(df: DataFrame, cashiers: DataFrame, user_col: str = "user_id") -> DataFrame:
