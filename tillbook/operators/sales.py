@@ -41,6 +41,10 @@ ORDER_COLUMNS = (
 
 STORE_KEY = ("device_id", "business_date")
 
+# Most ticket rows a day-range extract broadcasts to the line scan; a row of
+# the ticket side is about 60 bytes, so this stays near 60 MB per executor.
+BROADCAST_TICKET_LIMIT = 1_000_000
+
 
 def active(flag: Column | str) -> Column:
     """A cancel flag lets its row through when it is null or exactly 0."""
@@ -190,12 +194,30 @@ def sale_lines(
         # Looked up per ticket, before the ticket-line join: tickets are a few
         # times fewer than lines, and the big join stays on the ticket key.
         t = with_cashier(t, cashiers)
+    bounded = first_day is not None and not lines.isStreaming
+    t = ticket_join_side(t, bounded)
     rate = F.col("store_rate") if stores is not None else money.rate_lit(vat_rate)
     return exportable_line_items(lines).join(t, ["device_id", "ticket_id"], "inner").withColumn(
         "vat_rate", rate.cast(money.RATE)
     )
 
 
+def ticket_join_side(tickets: DataFrame, bounded: bool, limit: int = BROADCAST_TICKET_LIMIT) -> DataFrame:
+    """Choose how tickets meet lines.
+
+    Lines carry no date, so every extract reads all of them; what matters is
+    not to move them more than once.  When the tickets were cut to a day range
+    their rows are counted first: up to ``limit`` rows they are broadcast and
+    the lines are joined where they lie, without a shuffle.  Otherwise both
+    sides are shuffled on ``(device_id, ticket_id)`` into a sort-merge join,
+    which spills instead of failing when partitions grow - never a broadcast
+    chosen from a compressed file size.
+    """
+    if bounded and tickets.count() <= limit:
+        return F.broadcast(tickets)
+    return tickets.hint("merge")
+
+
 def with_cashier(df: DataFrame, cashiers: DataFrame, user_col: str = "user_id") -> DataFrame:
     """Left-join the same-till cashier's login as ``usr_nom``.
 
