@@ -9,8 +9,9 @@ per-partition offset table:
 1. ``orderBy(group, order)`` range-partitions by the full sort key, so a hot
    group spans several partitions, each holding a contiguous slice.
 2. Each row is tagged with its partition id and a partition-local row id.
-   The tagged frame is checkpointed to ``spark.checkpoint.dir`` so that the
-   tags are fixed once: a re-run after a lost executor reads the same tags.
+   The tagged rows are written once under ``spark.checkpoint.dir`` and read
+   back (``pin``), so the tags are fixed: a re-run after a lost executor reads
+   the same tags.
 3. Counting rows per (group, partition) gives a table of at most
    ``groups + partitions`` rows; a running sum over it gives each slice's
    offset, which is joined back on ``(group, partition)``.
@@ -23,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.session import pin
+
 
 def number_rows(
     df: DataFrame,
@@ -37,11 +40,11 @@ def number_rows(
     """
     groups = [F.col(c) for c in group_cols]
     order = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_cols]
-    tagged = (
+    tagged = pin(
         df.orderBy(*groups, *order)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_rid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_rid", F.monotonically_increasing_id()),
+        "numbered",
     )
     slices = tagged.groupBy(*group_cols, "_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first")
@@ -72,10 +75,11 @@ def running_max_before(
     all earlier slices from a small per-slice table.
     """
     order = [order_cols] if isinstance(order_cols, str) else list(order_cols)
-    tagged = (
-        df.orderBy(*[F.col(c) for c in group_cols], *[F.col(c) for c in order])
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
+    tagged = pin(
+        df.orderBy(*[F.col(c) for c in group_cols], *[F.col(c) for c in order]).withColumn(
+            "_part", F.spark_partition_id()
+        ),
+        "sliced",
     )
     slices = tagged.groupBy(*group_cols, "_part").agg(F.max(value_col).alias("_slice_max"))
     earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

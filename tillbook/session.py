@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -28,3 +28,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def pin(df: DataFrame, name: str = "pinned") -> DataFrame:
+    """Compute ``df`` once, store it under the checkpoint root and return the
+    stored copy.
+
+    Later actions read the stored rows instead of recomputing the lineage, so
+    values that depend on how a run partitioned the data (partition ids, row
+    ids) stay fixed, even when an executor is lost.  Unlike
+    ``Dataset.checkpoint``, which runs its input twice unless it is cached,
+    the rows are computed exactly once.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
