@@ -626,3 +626,35 @@ def daily_sales_forecast(
         F.coalesce(F.col("mean_gross"), F.lit(0)).cast(money.CENTS).alias("forecast_gross"),
         F.coalesce(F.col("basis_days"), F.lit(0)).cast("bigint").alias("basis_days"),
     )
+
+
+# --- VAT return and export manifest -----------------------------------------------------
+
+
+def monthly_vat_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per store, month and VAT rate: exported lines and the sums of the
+    rounded gross, net and VAT columns - the figures a VAT return needs.
+    Each store at its own rate; sales dated by creation time."""
+    t = load_tables(spark, base)
+    sales = sale_lines(t.tickets, t.ticket_lines, stores=t.stores, store_dates=False).withColumn(
+        "month", F.trunc("business_date", "month")
+    )
+    return sales.groupBy("device_id", "month", "vat_rate").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(money.gross("mtt_total")).cast(CENTS_SUM).alias("total_ttc"),
+        F.sum(money.net("mtt_total", F.col("vat_rate"))).cast(CENTS_SUM).alias("total_ht"),
+        F.sum(money.vat("mtt_total", F.col("vat_rate"))).cast(CENTS_SUM).alias("total_tva"),
+    )
+
+
+MONTHLY_VAT_SUMMARY_SQL = f"""
+WITH s AS ({q.sale_lines()}),
+r AS (SELECT s.*, CAST(coalesce(st.vat_rate, 10) AS DECIMAL(7,4)) AS rate
+      FROM s LEFT JOIN stores st ON st.device_id = s.device_id)
+SELECT device_id, CAST(date_trunc('month', business_date) AS DATE) AS month, rate AS vat_rate,
+       count(*) AS lines,
+       CAST(sum({q.gross()}) AS DECIMAL(30,2)) AS total_ttc,
+       CAST(sum({q.net(rate='rate')}) AS DECIMAL(30,2)) AS total_ht,
+       CAST(sum({q.vat(rate='rate')}) AS DECIMAL(30,2)) AS total_tva
+FROM r GROUP BY ALL
+"""
