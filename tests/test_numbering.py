@@ -63,3 +63,26 @@ def test_running_max_before(spark):
         if t is not None and (best.get(g) is None or t > best[g]):
             best[g] = t
     assert got == expected
+
+
+def test_hot_group_is_split_over_slices(spark):
+    # Nine rows in ten belong to one group; numbering must not put it in one task.
+    # Partition coalescing is switched off so that this small input behaves
+    # like a large one, whose hot group fills many full-size partitions.
+    from pyspark.sql import functions as F
+
+    rows = [("hot" if i % 10 else "cold", i) for i in range(20000)]
+    schema = T.StructType([T.StructField("g", T.StringType()), T.StructField("k", T.IntegerType())])
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        df = spark.createDataFrame(rows, schema).repartition(8)
+        ordered = df.orderBy("g", "k").withColumn("p", F.spark_partition_id())
+        assert ordered.where("g = 'hot'").select("p").distinct().count() > 1
+        numbered = number_rows(df, ["g"], ["k"])
+        hot = numbered.where("g = 'hot'").orderBy("position").select("k", "position").collect()
+    finally:
+        spark.conf.set(key, before)
+    assert [r["k"] for r in hot] == [i for i in range(20000) if i % 10]
+    assert [r["position"] for r in hot] == list(range(1, len(hot) + 1))
