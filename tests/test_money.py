@@ -28,14 +28,19 @@ def half_up(x: Fraction) -> Decimal:
     return (Decimal(sign * cents) / 100).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
 
 
+def fits(value):
+    """Values too large for decimal(20,2) come out null."""
+    return value if value is not None and abs(value) < Decimal("1e18") else None
+
+
 def expected(amt, qty, rate):
     a = Fraction(amt) if amt is not None else None
     r = Fraction(rate)
     unit = half_up(a / Fraction(qty)) if a is not None and qty not in (None, 0) else None
     gross = half_up(a) if a is not None else None
-    net = half_up(a * 100 / (100 + r)) if a is not None else None
-    vat = half_up(a * r / (100 + r)) if a is not None else None
-    return unit, gross, net, vat
+    net = half_up(a * 100 / (100 + r)) if a is not None and r != -100 else None
+    vat = half_up(a * r / (100 + r)) if a is not None and r != -100 else None
+    return fits(unit), fits(gross), fits(net), fits(vat)
 
 
 def compute(spark, rows):
@@ -86,3 +91,28 @@ def test_matches_exact_fractions(spark, rows):
     got = compute(spark, rows)
     for row, result in zip(rows, got):
         assert result == expected(*row), row
+
+
+# Amounts around and far beyond the integer fast path, any declared rate.
+big_amounts = st.decimals(
+    min_value=Decimal("-99999999999999.9999"), max_value=Decimal("99999999999999.9999"), places=4, allow_nan=False
+)
+near_limit = st.sampled_from(
+    [Decimal("9999999.9999"), Decimal("-9999999.9999"), Decimal("10000000"), Decimal("-10000000.0001")]
+)
+all_rates = st.decimals(min_value=Decimal("-99.9999"), max_value=Decimal("999.9999"), places=4, allow_nan=False)
+small_qty = st.decimals(min_value=Decimal("-0.005"), max_value=Decimal("0.005"), places=3, allow_nan=False)
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.one_of(big_amounts, near_limit, amounts), st.one_of(quantities, small_qty), all_rates),
+        min_size=50,
+        max_size=200,
+    )
+)
+def test_matches_exact_fractions_everywhere(spark, rows):
+    got = compute(spark, rows)
+    for row, result in zip(rows, got):
+        assert result == expected(*row), row

@@ -2,13 +2,16 @@
 
 Amounts are ``decimal(18,4)``, quantities ``decimal(12,3)`` and VAT rates
 ``decimal(7,4)`` percent.  Every value is computed exactly and rounded once to
-cents, halves away from zero (Spark's ``round`` on decimals).  The operands are
-kept at their narrow declared precisions on purpose: Spark sizes a decimal
-quotient from its operands, and narrow operands leave 13 to 17 fraction digits
-in the quotient, far more than needed to round to cents without a double
-rounding error (the closest an exact quotient can come to a half cent without
-hitting it is about 4e-9).  Widening an operand to ``decimal(38,18)`` would
-cut the quotient to 6 digits.
+cents, halves away from zero (Spark's ``round`` on decimals).  Amounts below
+ten million are computed in exact 64-bit integer units (a tenth of a
+thousandth of the currency) with one integer remainder per division, which
+keeps the work in generated code without ``BigDecimal`` division.  Larger
+amounts use decimal division; there the operands are kept at their narrow
+declared precisions on purpose: Spark sizes a decimal quotient from its
+operands, and narrow operands leave 13 to 17 fraction digits in the quotient,
+far more than needed to round to cents without a double rounding error (the
+closest an exact quotient can come to a half cent without hitting it is about
+4e-9).
 
 VAT is ``amount * r / (100 + r)`` - the amount minus its *unrounded* net -
 never rounded gross minus rounded net, so net plus VAT may differ from the
@@ -44,13 +47,58 @@ def rate_lit(rate: Decimal | float | int | str) -> Column:
 
 
 def to_cents(value: Column) -> Column:
-    """Round to 2 places, halves away from zero, typed ``decimal(20,2)``."""
-    return F.round(value, 2).cast(CENTS)
+    """Round to 2 places, halves away from zero, typed ``decimal(20,2)``.
+
+    A value too large for ``decimal(20,2)`` (only a unit price can get there,
+    from a huge amount over a tiny quantity) becomes null instead of failing
+    the whole job.
+    """
+    return F.round(value, 2).try_cast(CENTS)
+
+
+# Below this magnitude an amount is handled in exact 64-bit integer units
+# (1e-4 of a currency unit): every intermediate stays under 2^63 and every
+# quotient under 2^51.  Larger amounts take the decimal path.
+FAST_AMOUNT_LIMIT = 10_000_000
+
+
+def _units(value: Column, scale: int) -> Column:
+    """``value * 10^scale`` as an exact long (inputs have at most ``scale``
+    decimals and under 16 significant digits, so the double is within a
+    fraction of a unit of the integer)."""
+    return F.floor(value.cast("double") * float(10**scale) + 0.5)
+
+
+def _half_up_ratio(n: Column, d: Column) -> Column:
+    """Integer ``n / d`` rounded half away from zero, exactly, for longs.
+
+    ``floor((2|n| + |d|) / (2|d|))`` is taken as ``(num - num % den) / den``:
+    the remainder is exact, and the division of an exact multiple yields the
+    integer quotient.  Null when ``d`` is 0.
+    """
+    num = F.abs(n) * 2 + F.abs(d)
+    den = F.abs(d) * 2
+    q = F.floor((num - num % den) / den + 0.5)
+    return F.when(d == 0, F.lit(None).cast("long")).when((n < 0) != (d < 0), -q).otherwise(q)
+
+
+def _from_cents(cents: Column) -> Column:
+    # Fast-path cents stay below 10^13, so decimal(15,0) x decimal(2,2) is a
+    # 64-bit decimal product; only the final widening to decimal(20,2) is not.
+    return (cents.cast(T.DecimalType(15, 0)) * F.lit(Decimal("0.01"))).cast(CENTS)
+
+
+def _fast(amount: Column) -> Column:
+    return F.abs(amount) < F.lit(FAST_AMOUNT_LIMIT)
 
 
 def unit_price(amount: Column | str, quantity: Column | str) -> Column:
     """Tax-included unit price; null for a zero or missing quantity."""
-    return to_cents(F.try_divide(_col(amount).cast(AMOUNT), _col(quantity).cast(QUANTITY)))
+    a, qty = _col(amount).cast(AMOUNT), _col(quantity).cast(QUANTITY)
+    exact = _from_cents(_half_up_ratio(_units(a, 4) * 10, _units(qty, 3)))
+    return F.when(qty.isNull() | (qty == 0), F.lit(None).cast(CENTS)).when(_fast(a), exact).otherwise(
+        to_cents(F.try_divide(a, qty))
+    )
 
 
 def gross(amount: Column | str) -> Column:
@@ -60,14 +108,17 @@ def gross(amount: Column | str) -> Column:
 
 def net(amount: Column | str, rate: Column) -> Column:
     """Amount with VAT removed: ``amount * 100 / (100 + r)``, rounded once."""
-    r = rate.cast(RATE)
-    return to_cents(F.try_divide(_col(amount).cast(AMOUNT) * _hundred(), _hundred() + r))
+    a, r = _col(amount).cast(AMOUNT), rate.cast(RATE)
+    exact = _from_cents(_half_up_ratio(_units(a, 4) * 10000, _units(r, 4) + 1000000))
+    return F.when(_fast(a), exact).otherwise(to_cents(F.try_divide(a * _hundred(), _hundred() + r)))
 
 
 def vat(amount: Column | str, rate: Column) -> Column:
     """VAT part: ``amount * r / (100 + r)``, rounded once."""
-    r = rate.cast(RATE)
-    return to_cents(F.try_divide(_col(amount).cast(AMOUNT) * r, _hundred() + r))
+    a, r = _col(amount).cast(AMOUNT), rate.cast(RATE)
+    units_r = _units(r, 4)
+    exact = _from_cents(_half_up_ratio(_units(a, 4) * units_r, (units_r + 1000000) * 100))
+    return F.when(_fast(a), exact).otherwise(to_cents(F.try_divide(a * r, _hundred() + r)))
 
 
 def cents_sum(value: Column) -> Column:
