@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,3 +44,22 @@ def pin(df: DataFrame, name: str = "pinned") -> DataFrame:
     path = scratch_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python workers import this package when it is not installed there.
+
+    Two steps run Python on executors (command decoding and HTTP delivery).
+    When the package is not installed on the workers (a source checkout, or
+    a working directory other than the checkout), the folder holding it is
+    added to the workers' ``PYTHONPATH`` through the SparkContext
+    environment.  Clusters whose executors do not share that folder ship the
+    package with ``--py-files`` or an installed wheel instead.
+    """
+    import tillbook
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(tillbook.__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([root, *paths])

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tillbook.session import ship_library
+
 SCHEMAS: dict[str, T.StructType] = {
     "stores": T.StructType(
         [
@@ -109,4 +111,5 @@ class Tables:
 def load_tables(spark: SparkSession, base: str) -> Tables:
     """Open a snapshot folder holding stores, cashiers, tickets, ticket_lines,
     commands and outcomes."""
+    ship_library(spark)
     return Tables(spark, base)
