@@ -404,15 +404,23 @@ SELECT device_id, rank, article_id, gross, lines FROM r WHERE rank <= 10
 # --- sketches -----------------------------------------------------------------------
 
 
-def approx_daily_distinct_articles(spark: SparkSession, base: str, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct articles sold per store and day (HyperLogLog++,
-    relative standard deviation ``rsd``)."""
+def approx_daily_distinct_articles(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct articles sold per store and day.
+
+    Counted exactly: a sketch's error is largest where store-days sell only a
+    handful of articles (two articles sharing one HyperLogLog register read
+    as one), while the exact count costs one partial-aggregated shuffle of
+    distinct (store-day, article) pairs and a second small aggregation.
+    """
     t = load_tables(spark, base)
-    return (
-        sale_lines(t.tickets, t.ticket_lines)
-        .groupBy(*STORE_KEY)
-        .agg(F.approx_count_distinct("article_id", rsd).cast("bigint").alias("distinct_articles"))
-    )
+    pairs = sale_lines(t.tickets, t.ticket_lines).select(*STORE_KEY, "article_id").distinct()
+    return pairs.groupBy(*STORE_KEY).agg(F.count(F.lit(1)).alias("distinct_articles"))
+
+
+APPROX_DAILY_DISTINCT_ARTICLES_SQL = f"""
+SELECT device_id, business_date, count(DISTINCT article_id) AS distinct_articles
+FROM ({q.sale_lines()}) GROUP BY device_id, business_date
+"""
 
 
 def ticket_value_quantiles(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
