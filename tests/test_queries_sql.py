@@ -38,3 +38,34 @@ def test_job_matches_reference_sql(spark, name, folder):
     base = os.path.join(data_dir(), folder)
     job, sql = PAIRS[name]
     assert_same_rows(job(spark, base), duck_rows(base, sql))
+
+
+def test_quantiles_keep_their_rank(spark):
+    """Each reported quantile, rounded up to the cent, sits at the quantile's
+    rank among the group's ticket totals (ties may span the rank)."""
+    import math
+
+    from pyspark.sql import functions as F
+
+    from tillbook.operators.sales import sale_lines
+    from tillbook.sources.tables import load_tables
+
+    base = os.path.join(data_dir(), "sf0.001")
+    t = load_tables(spark, base)
+    totals = (
+        sale_lines(t.tickets, t.ticket_lines)
+        .groupBy("device_id", "ticket_id", F.trunc("business_date", "month").alias("month"))
+        .agg(F.sum("mtt_total").alias("total"))
+        .collect()
+    )
+    groups: dict = {}
+    for r in totals:
+        groups.setdefault((r["device_id"], r["month"]), []).append(r["total"])
+    for r in reports.ticket_value_quantiles(spark, base).collect():
+        values = sorted(groups[(r["device_id"], r["month"])])
+        assert len(values) == r["tickets"]
+        for p, v in ((0.5, r["p50"]), (0.9, r["p90"])):
+            target = max(1, math.ceil(p * len(values)))
+            below = sum(1 for x in values if x < v)
+            at_or_below = sum(1 for x in values if x <= v)
+            assert below - 0.01 * len(values) < target <= at_or_below + 0.01 * len(values)

@@ -432,10 +432,13 @@ def ticket_value_quantiles(spark: SparkSession, base: str, accuracy: int = 10000
         .groupBy("device_id", "ticket_id", F.trunc("business_date", "month").alias("month"))
         .agg(F.sum("mtt_total").alias("total"))
     )
+    # A quantile in cents is the smallest cent value whose share of tickets at
+    # or below it reaches p: the chosen total rounded up, so that a total with
+    # sub-cent digits keeps its rank.
     return totals.groupBy("device_id", "month").agg(
         F.count(F.lit(1)).alias("tickets"),
-        F.percentile_approx("total", 0.5, accuracy).cast(money.CENTS).alias("p50"),
-        F.percentile_approx("total", 0.9, accuracy).cast(money.CENTS).alias("p90"),
+        F.ceil(F.percentile_approx("total", 0.5, accuracy), 2).cast(money.CENTS).alias("p50"),
+        F.ceil(F.percentile_approx("total", 0.9, accuracy), 2).cast(money.CENTS).alias("p90"),
     )
 
 
