@@ -20,7 +20,7 @@ from tillbook.operators.numbering import running_max_before
 from tillbook.operators.periods import day_requests
 from tillbook.operators.sales import STORE_KEY, cancels, sale_lines, with_cashier
 from tillbook.plans import sql_fragments as q
-from tillbook.plans.defaults import LATEST_DAY_SQL, latest_sale_day
+from tillbook.plans.defaults import latest_sale_day
 from tillbook.sources.tables import load_tables
 
 CENTS_SUM = money.CENTS_SUM
