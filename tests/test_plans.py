@@ -47,3 +47,13 @@ def test_backfill_scans_each_table_once(spark):
     lines = sale_lines(t.tickets, t.ticket_lines, t.cashiers, first_day="2025-06-01", last_day="2025-06-30")
     p = plan_text(lines)
     assert len(scans(p, "tickets")) == 1 and len(scans(p, "ticket_lines")) == 1
+
+
+def test_ticket_line_join_strategy(spark):
+    t = load_tables(spark, os.path.join(data_dir(), "sf0.001"))
+    day = plan_text(sale_lines(t.tickets, t.ticket_lines, first_day="2025-06-01", last_day="2025-06-01"))
+    history = plan_text(sale_lines(t.tickets, t.ticket_lines))
+    # A counted day range broadcasts its few tickets; the whole history never
+    # broadcasts either big side.
+    assert "BroadcastHashJoin Inner" in day
+    assert "SortMergeJoin Inner" in history and "BroadcastHashJoin Inner" not in history
