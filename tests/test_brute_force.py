@@ -91,3 +91,46 @@ def test_forecast_is_the_weekday_mean(spark):
         assert row["basis_days"] == len(same) == 4
         assert abs(row["forecast_gross"] - mean) <= Decimal("0.01")
         assert row["horizon"] == (day - last).days
+
+
+def test_command_rates_over_a_snapshot(spark):
+    from collections import Counter
+
+    from tillbook.streaming.commands import command_rate_windows
+
+    base = os.path.join(data_dir(), "odd")
+    expected = Counter()
+    for m in _messages(base):
+        hour = m["received_at"].replace(minute=0, second=0, microsecond=0)
+        column = m["cmd"] if m["cmd"] in ("status", "sync", "reconcile") else "other"
+        expected[(m["device_id"], hour, "messages")] += 1
+        expected[(m["device_id"], hour, column)] += 1
+    got = {(r["device_id"], r["window_start"]): r for r in command_rate_windows(spark, base).collect()}
+    assert set(got) == {k[:2] for k in expected}
+    for (device, hour, column), n in expected.items():
+        assert got[(device, hour)][column] == n
+    for row in got.values():
+        assert row["status"] + row["sync"] + row["reconcile"] + row["other"] == row["messages"]
+
+
+def test_top_articles_meet_their_bounds(spark):
+    from collections import Counter
+
+    base = os.path.join(data_dir(), "sf0.001")
+    tickets = {(r["device_id"], r["id"]): r for r in _rows(base, "tickets")}
+    counts = Counter()
+    for line in _rows(base, "ticket_lines"):
+        head = tickets.get((line["device_id"], line["mvm_caisse_id"]))
+        if head is None or head["is_annule"] not in (None, 0) or line["is_annule"] not in (None, 0):
+            continue
+        if line["mtt_total"] is None or line["mtt_total"] == 0:
+            continue
+        counts[line["article_id"]] += 1
+    total = sum(counts.values())
+    got = {r["article_id"]: r["est_lines"] for r in reports.approx_top_articles(spark, base).collect()}
+    assert len(got) <= 20
+    heavy = {a for a, n in counts.items() if n >= 0.01 * total}
+    assert heavy <= set(got) or len(got) == 20
+    for article, estimate in got.items():
+        assert abs(estimate - counts[article]) <= 0.001 * total
+        assert counts[article] >= 0.005 * total
