@@ -33,6 +33,8 @@ from tillbook.session import pin
 BAND_RATIO = 1.4
 #: Sets that a block compares with as many others.
 BLOCK = 1000
+#: Candidates (two longs each) that are sent to all tasks at most.
+MOST_BROADCAST = 2_000_000
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
@@ -168,16 +170,18 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     base = pin(rows.mapInArrow(signed, "id long, n long, set long, signatures array<long>"), "signatures")
     spread = base.select("set", F.explode("signatures").alias("signature"))
     shared = pin(
-        spread.groupBy("signature").agg(F.count(F.lit(1)).alias("n"), F.min("set").alias("_low"), F.max("set").alias("_high")).where("_low < _high").select("signature", "n"), "shared"
+        spread.groupBy("signature").agg(F.min("set").alias("_low"), F.max("set").alias("_high")).where("_low < _high").select("signature"), "shared"
     )
     members = pin(spread.join(shared, "signature").distinct(), "candidates")
+    sharers = members.groupBy("signature").agg(F.count(F.lit(1)).alias("n"))
     # The set that shares most is nearest to all others of its group; it stands for every signature it has.
-    popular = members.groupBy("set").agg(F.sum("n").alias("rank"))
+    popular = members.join(sharers, "signature").groupBy("set").agg(F.sum("n").alias("rank"))
     centres = members.join(popular, "set").groupBy("signature").agg(F.max(F.struct("rank", "set"))["set"].alias("centre"))
     pairs = pin(members.join(centres, "signature").where("set != centre").select("set", "centre").distinct(), "pairs")
 
     wanted = pairs.select("set").unionByName(pairs.select(F.col("centre").alias("set"))).distinct()
-    first = base.join(wanted, "set").groupBy("set").agg(F.min("id").alias("id"))
+    first = pin(base.join(wanted, "set").groupBy("set").agg(F.min("id").alias("id")), "first")
+    candidates = first.count()
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,8 +189,11 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             same = [i for i, (known, s) in enumerate(zip(batch.column(0).to_pylist(), sets, strict=True)) if len(s) and set_id(s) == known]
             yield pa.record_batch([batch.column(0).take(pa.array(same, pa.int64())), _lists([sets[i] for i in same])], ["set", "shingles"])
 
-    texts = rows.join(first, "id").select("set", "text")
-    sets = pin(texts.mapInArrow(shingled, "set long, shingles array<long>").dropDuplicates(["set"]), "sets")
+    # A short list of ids goes to the texts; beyond that, texts and ids meet in a shuffle.
+    texts = rows.join(F.broadcast(first) if candidates <= MOST_BROADCAST else first, "id").select("set", "text")
+    sets = pin(texts.mapInArrow(shingled, "set long, shingles array<long>"), "sets")
+    if sets.count() > candidates:  # rows that repeat an id
+        sets = pin(sets.dropDuplicates(["set"]), "sets")
 
     @F.arrow_udf("boolean")
     def linked(left: pa.Array, right: pa.Array) -> pa.Array:
