@@ -73,10 +73,9 @@ _made: dict[str, object] = {}
 
 
 def once_per_worker(key: str, make: Callable[[], object]) -> object:
-    """What ``make`` returned when this worker process first met ``key``; only
-    the latest few stay, so that workers reused by later jobs don't grow."""
+    """What ``make`` returned when this worker process last met a new ``key``.
+    Only the latest stays, so that workers reused by later jobs don't grow."""
     if key not in _made:
-        while len(_made) >= 3:
-            _made.pop(next(iter(_made)))
+        _made.clear()
         _made[key] = make()
     return _made[key]

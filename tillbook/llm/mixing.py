@@ -53,7 +53,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share
         full = F.lit(level) * F.col("weight") >= F.col("most")
         row = ranked.agg(F.sum(F.when(full, F.col("most"))).alias("fixed"), F.sum(F.when(~full, F.col("weight"))).alias("open")).first()
         risen = (share * total - (row["fixed"] or 0.0)) / row["open"] if row["open"] else level
-        if risen <= level * (1 + 1e-12):
+        if risen <= level + 1e-9 * abs(level):
             break
         level = risen
     return ranked.select("source", "source_size", F.least(F.col("most"), F.lit(max(level, 0.0)) * F.col("weight")).alias("target"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.common import column, free_name, text_udf
+from tillbook.llm.common import column, free_name, once_per_worker, text_udf
 from tillbook.session import pin
 
 INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = "insult", "threat", "target", "negation", "report", "other"
@@ -255,8 +256,10 @@ def toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     training = labels.where(~held_out(column(labels, id_col)))
     learned = learn_stems(labelled_sample(documents, training, id_col, text_col))
 
+    key = uuid.uuid4().hex
+
     def build():
-        scorer = ClauseScorer(learned)
+        scorer = once_per_worker(key, lambda: ClauseScorer(learned))
         return lambda text: (scorer.score(text),)
 
     score = text_udf(build, "score: double")
