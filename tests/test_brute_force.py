@@ -64,12 +64,12 @@ def test_command_jobs(spark, folder):
     assert sorted(tuple(r) for r in cmd.unknown_command_report(spark, base).collect()) == expected
 
 
-def test_forecast_is_the_weekday_mean(spark):
+def test_forecast_is_the_weighted_weekday_mean_since_the_first_sale(spark):
     base = os.path.join(data_dir(), "sf0.001")
     tickets = {(r["device_id"], r["id"]): r for r in _rows(base, "tickets")}
     stores = {r["device_id"]: r for r in _rows(base, "stores")}
     last = max(r["date_creation"].date() for r in tickets.values() if r["date_creation"] is not None)
-    start = last - timedelta(days=27)
+    start = min(r["date_creation"].date() for r in tickets.values() if r["date_creation"] is not None)
     daily = defaultdict(Decimal)
     for line in _rows(base, "ticket_lines"):
         head = tickets.get((line["device_id"], line["mvm_caisse_id"]))
@@ -85,11 +85,13 @@ def test_forecast_is_the_weekday_mean(spark):
     got = {(r["device_id"], r["forecast_date"]): r for r in reports.daily_sales_forecast(spark, base).collect()}
     assert len(got) == 14 * len(stores)
     for (device, day), row in got.items():
-        history = [start + timedelta(days=i) for i in range(28)]
-        same = [d for d in history if d.weekday() == day.weekday()]
-        mean = sum(daily.get((device, d), Decimal(0)) for d in same) / len(same)
-        assert row["basis_days"] == len(same) == 4
-        assert abs(row["forecast_gross"] - mean) <= Decimal("0.01")
+        sold = [d for store, d in daily if store == device]
+        opened = min(sold) if sold else last + timedelta(days=1)
+        same = [d for d in (last - timedelta(days=i) for i in range((last - opened).days + 1)) if d.weekday() == day.weekday()]
+        weights = [0.5 ** ((last - d).days // 7 / 4) for d in same]
+        mean = sum(float(daily.get((device, d), 0)) * w for d, w in zip(same, weights)) / (sum(weights) or 1)
+        assert row["basis_days"] == len(same)
+        assert abs(float(row["forecast_gross"]) - mean) <= 0.01
         assert row["horizon"] == (day - last).days
 
 

@@ -17,31 +17,32 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def time_of_day(ts: Column | str) -> Column:
-    """``H:mm:ss`` with an unpadded hour (``9:05:03``), plus ``.ffffff`` when
-    the microseconds are non-zero; null for a null time.
+def timestamp_text(ts: Column | str) -> Column:
+    """``yyyy-MM-dd HH:mm:ss``, plus ``.ffffff`` when the microseconds are
+    non-zero; null for a null time.
 
-    One ``date_format`` call per row; the zero fraction is cut afterwards.
+    The text comes from a cast, which knows no time zone: formatting functions
+    move times that a session zone's clock change skips.
     """
-    text = F.date_format(_col(ts), "H:mm:ss.SSSSSS")
-    return F.regexp_replace(text, r"\.000000$", "")
+    text = _col(ts).cast("timestamp_ntz").cast("string")
+    return F.when(F.length(text) > 19, F.rpad(text, 26, "0")).otherwise(text)
 
 
-def timestamp_text(ts: Column | str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss``, plus ``.ffffff`` when the microseconds are
-    non-zero; null for a null time."""
-    text = F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return F.regexp_replace(text, r"\.000000$", "")
+def time_of_day(ts: Column | str) -> Column:
+    """``H:mm:ss`` with an unpadded hour (``9:05:03``), plus ``.ffffff`` when
+    the microseconds are non-zero; null for a null time."""
+    text = timestamp_text(ts)
+    return F.when(F.substring(text, 12, 1) == "0", F.substring(text, 13, 14)).otherwise(F.substring(text, 12, 15))
 
 
 def seconds_text(ts: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss``, fraction dropped (status and report stamps)."""
-    return F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss")
+    return F.substring(_col(ts).cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 def date_text(d: Column | str) -> Column:
     """``yyyy-MM-dd``."""
-    return F.date_format(_col(d), "yyyy-MM-dd")
+    return _col(d).cast("date").cast("string")
 
 
 def as_date(value: date | str) -> date:
@@ -54,9 +55,15 @@ def as_datetime(value: datetime | str) -> datetime:
     return value if isinstance(value, datetime) else datetime.fromisoformat(str(value))
 
 
+def local_time(value: datetime) -> Column:
+    """A ``timestamp_ntz`` literal, made from text so that neither the process's
+    nor the session's time zone moves it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def day_start(day: date) -> Column:
     """Midnight opening ``day``, as a ``timestamp_ntz`` literal."""
-    return F.lit(datetime(day.year, day.month, day.day)).cast("timestamp_ntz")
+    return local_time(datetime(day.year, day.month, day.day))
 
 
 def on_days(ts: Column | str, first: date, last: date) -> Column:

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import money
-from tillbook.functions.timefmt import as_date, as_datetime
+from tillbook.functions.timefmt import as_date, as_datetime, local_time
 from tillbook.operators.numbering import running_max_before
 from tillbook.operators.periods import day_requests
 from tillbook.operators.sales import STORE_KEY, cancels, sale_lines, with_cashier
 from tillbook.plans import sql_fragments as q
-from tillbook.plans.defaults import latest_sale_day
+from tillbook.plans.defaults import sale_day_span
+from tillbook.session import pin
 from tillbook.sources.tables import load_tables
 
 CENTS_SUM = money.CENTS_SUM
@@ -565,8 +566,8 @@ FROM p WHERE date_creation IS NOT NULL AND date_creation + INTERVAL 1 HOUR < pri
 
 def changed_store_days(tickets: DataFrame, since: datetime | str, until: datetime | str) -> DataFrame:
     """Store-days whose exports tickets changed in ``(since, until]`` affect."""
-    lo = F.lit(as_datetime(since)).cast("timestamp_ntz")
-    hi = F.lit(as_datetime(until)).cast("timestamp_ntz")
+    lo = local_time(as_datetime(since))
+    hi = local_time(as_datetime(until))
     changed = tickets.where(
         (F.col("date_update") > lo) & (F.col("date_update") <= hi) & F.col("date_creation").isNotNull()
     )
@@ -603,26 +604,31 @@ GROUP BY ALL
 
 
 def daily_sales_forecast(
-    spark: SparkSession, base: str, horizon: int = 14, weeks: int = 4, last_day: date | str | None = None
+    spark: SparkSession, base: str, horizon: int = 14, half_life_weeks: float = 4, last_day: date | str | None = None
 ) -> DataFrame:
     """Forecast each store's exported gross for the next ``horizon`` days.
 
-    Seasonal-naive by weekday: the forecast for a day is the mean daily gross
-    (each store with its own VAT settings and sale-time column; days without
-    sales count as zero) of the same weekday over the last ``weeks`` weeks of
-    history up to ``last_day`` (default: the latest sale day).
+    The forecast for a day is the store's mean daily gross on the same weekday
+    over its whole history, from its first sale to ``last_day`` (default: the
+    latest sale day).  A day counts half as much for each ``half_life_weeks``
+    that it lies back; days without sales count as zero.  Each store has its
+    own VAT settings and sale-time column.
     """
     t = load_tables(spark, base)
-    end = as_date(last_day) if last_day is not None else latest_sale_day(t.tickets)
-    start = end - timedelta(days=7 * weeks - 1)
-    sales = sale_lines(t.tickets, t.ticket_lines, stores=t.stores, first_day=start, last_day=end)
-    daily = sales.groupBy(*STORE_KEY).agg(F.sum(money.gross("mtt_total")).alias("gross"))
+    start, end = sale_day_span(t.tickets)
+    end = as_date(last_day) if last_day is not None else end
+    sales = sale_lines(t.tickets, t.ticket_lines, stores=t.stores, last_day=end, first_day=start)
+    daily = pin(sales.groupBy(*STORE_KEY).agg(F.sum(money.gross("mtt_total")).alias("gross")), "daily-sales")
+    opened = daily.groupBy("device_id").agg(F.min("business_date").alias("opened"))
+    weight = F.pow(F.lit(0.5), F.floor(F.datediff(F.lit(end), "business_date") / 7) / half_life_weeks)
     history = (
         day_requests(t.stores, start, end)
+        .join(opened, "device_id")
+        .where(F.col("business_date") >= F.col("opened"))
         .join(daily, list(STORE_KEY), "left")
-        .select("device_id", F.dayofweek("business_date").alias("dow"), F.coalesce("gross", F.lit(0)).alias("gross"))
+        .select("device_id", F.dayofweek("business_date").alias("dow"), F.coalesce("gross", F.lit(0)).cast("double").alias("gross"), weight.alias("weight"))
         .groupBy("device_id", "dow")
-        .agg(F.avg("gross").alias("mean_gross"), F.count(F.lit(1)).alias("basis_days"))
+        .agg((F.sum(F.col("gross") * F.col("weight")) / F.sum("weight")).alias("mean_gross"), F.count(F.lit(1)).alias("basis_days"))
     )
     future = day_requests(t.stores, end + timedelta(days=1), end + timedelta(days=horizon)).select(
         "device_id",
