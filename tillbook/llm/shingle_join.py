@@ -33,7 +33,7 @@ from tillbook.session import pin
 BAND_RATIO = 1.4
 #: Sets that a block compares with as many others.
 BLOCK = 1000
-#: Candidates (two longs each) that are sent to all tasks at most.
+#: Shared signatures, or candidates' ids, that are sent to all tasks at most: rows of one or two longs.
 MOST_BROADCAST = 2_000_000
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -172,7 +172,8 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     shared = pin(
         spread.groupBy("signature").agg(F.min("set").alias("_low"), F.max("set").alias("_high")).where("_low < _high").select("signature"), "shared"
     )
-    members = pin(spread.join(shared, "signature").distinct(), "candidates")
+    few = shared.count() <= MOST_BROADCAST
+    members = pin(spread.join(F.broadcast(shared) if few else shared, "signature").distinct(), "candidates")
     sharers = members.groupBy("signature").agg(F.count(F.lit(1)).alias("n"))
     # The set that shares most is nearest to all others of its group; it stands for every signature it has.
     popular = members.join(sharers, "signature").groupBy("set").agg(F.sum("n").alias("rank"))
