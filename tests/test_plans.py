@@ -57,3 +57,11 @@ def test_ticket_line_join_strategy(spark):
     # broadcasts either big side.
     assert "BroadcastHashJoin Inner" in day
     assert "SortMergeJoin Inner" in history and "BroadcastHashJoin Inner" not in history
+
+
+def test_day_extract_reads_only_lines_near_its_tickets(spark):
+    t = load_tables(spark, os.path.join(data_dir(), "sf0.001"))
+    df = sale_lines(t.tickets, t.ticket_lines, first_day="2025-06-01", last_day="2025-06-01")
+    (line_scan,) = scans(plan_text(df), "ticket_lines")
+    pushed = re.search(r"PushedFilters: \[(.*?)\]\n", line_scan).group(1)
+    assert "GreaterThanOrEqual(mvm_caisse_id" in pushed and "LessThanOrEqual(mvm_caisse_id" in pushed

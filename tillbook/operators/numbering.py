@@ -40,8 +40,9 @@ def number_rows(
     """
     groups = [F.col(c) for c in group_cols]
     order = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_cols]
+    # A range sort samples its input before it sorts: stored rows are computed once.
     tagged = pin(
-        df.orderBy(*groups, *order)
+        pin(df, "unnumbered").orderBy(*groups, *order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_rid", F.monotonically_increasing_id()),
         "numbered",

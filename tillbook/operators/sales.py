@@ -194,28 +194,32 @@ def sale_lines(
         # Looked up per ticket, before the ticket-line join: tickets are a few
         # times fewer than lines, and the big join stays on the ticket key.
         t = with_cashier(t, cashiers)
-    bounded = first_day is not None and not lines.isStreaming
-    t = ticket_join_side(t, bounded)
+    if first_day is not None and not lines.isStreaming:
+        t, lines = meet_few_tickets(t, lines)
+    else:
+        t = t.hint("merge")
     rate = F.col("store_rate") if stores is not None else money.rate_lit(vat_rate)
     return exportable_line_items(lines).join(t, ["device_id", "ticket_id"], "inner").withColumn(
         "vat_rate", rate.cast(money.RATE)
     )
 
 
-def ticket_join_side(tickets: DataFrame, bounded: bool, limit: int = BROADCAST_TICKET_LIMIT) -> DataFrame:
-    """Choose how tickets meet lines.
+def meet_few_tickets(
+    tickets: DataFrame, lines: DataFrame, limit: int = BROADCAST_TICKET_LIMIT
+) -> tuple[DataFrame, DataFrame]:
+    """Choose how the tickets of a day range meet all lines.
 
-    Lines carry no date, so every extract reads all of them; what matters is
-    not to move them more than once.  When the tickets were cut to a day range
-    their rows are counted first: up to ``limit`` rows they are broadcast and
-    the lines are joined where they lie, without a shuffle.  Otherwise both
-    sides are shuffled on ``(device_id, ticket_id)`` into a sort-merge join,
-    which spills instead of failing when partitions grow - never a broadcast
-    chosen from a compressed file size.
+    Lines carry no date, but ticket ids rise with time within a till: only
+    lines within the tickets' lowest and highest id are read, a filter that
+    reaches the scan.  Up to ``limit`` counted tickets are broadcast and the
+    lines are joined where they lie, without a shuffle.  Otherwise both sides
+    are shuffled on ``(device_id, ticket_id)`` into a sort-merge join, which
+    spills instead of failing when partitions grow - never a broadcast chosen
+    from a compressed file size.
     """
-    if bounded and tickets.count() <= limit:
-        return F.broadcast(tickets)
-    return tickets.hint("merge")
+    seen = tickets.agg(F.count(F.lit(1)).alias("n"), F.min("ticket_id").alias("low"), F.max("ticket_id").alias("high")).first()
+    lines = lines.where(F.col("mvm_caisse_id").between(F.lit(seen["low"]).cast("bigint"), F.lit(seen["high"]).cast("bigint")))
+    return (F.broadcast(tickets) if seen["n"] <= limit else tickets.hint("merge")), lines
 
 
 def with_cashier(df: DataFrame, cashiers: DataFrame, user_col: str = "user_id") -> DataFrame:

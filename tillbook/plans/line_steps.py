@@ -133,7 +133,7 @@ def ticket_line_join(spark: SparkSession, base: str) -> DataFrame:
         "user_id",
         F.col("is_annule").alias("ticket_flag"),
     )
-    return lines.join(heads, ["device_id", "ticket_id"], "inner")
+    return lines.join(heads.hint("merge"), ["device_id", "ticket_id"], "inner")
 
 
 TICKET_LINE_JOIN_SQL = """

@@ -181,11 +181,9 @@ def unknown_cashier_sales(spark: SparkSession, base: str) -> DataFrame:
     does not know."""
     t = load_tables(spark, base)
     known = t.cashiers.select("device_id", F.col("id").alias("user_id"))
-    sales = sale_lines(t.tickets, t.ticket_lines)
-    unknown = sales.where(F.col("user_id").isNull()).unionByName(
-        sales.where(F.col("user_id").isNotNull()).join(known, ["device_id", "user_id"], "left_anti")
-    )
-    per_ticket = _lines_by_ticket(unknown, ("device_id", "user_id"))
+    # A null cashier equals none, so those tickets stay too.
+    tickets = t.tickets.join(known, ["device_id", "user_id"], "left_anti")
+    per_ticket = _lines_by_ticket(sale_lines(tickets, t.ticket_lines), ("device_id", "user_id"))
     return per_ticket.groupBy("device_id", "user_id").agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.count(F.lit(1)).alias("tickets"),
@@ -235,7 +233,7 @@ def orphan_lines_report(spark: SparkSession, base: str) -> DataFrame:
     """Per till, ticket lines whose ticket header is missing in that till."""
     t = load_tables(spark, base)
     heads = t.tickets.select("device_id", F.col("id").alias("mvm_caisse_id"))
-    orphans = t.ticket_lines.join(heads, ["device_id", "mvm_caisse_id"], "left_anti")
+    orphans = t.ticket_lines.join(heads.hint("merge"), ["device_id", "mvm_caisse_id"], "left_anti")
     per_ticket = orphans.groupBy("device_id", "mvm_caisse_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("mtt_total").alias("amount")
     )
@@ -259,7 +257,7 @@ def empty_tickets_report(spark: SparkSession, base: str) -> DataFrame:
     """Ticket headers that have no lines in their till."""
     t = load_tables(spark, base)
     keys = t.ticket_lines.select("device_id", F.col("mvm_caisse_id").alias("id"))
-    return t.tickets.join(keys, ["device_id", "id"], "left_anti").select(
+    return t.tickets.join(keys.hint("merge"), ["device_id", "id"], "left_anti").select(
         "device_id", "id", "date_creation", "is_annule"
     )
 
@@ -311,7 +309,7 @@ def cancellation_summary(spark: SparkSession, base: str) -> DataFrame:
     heads = t.tickets.where(F.col("date_creation").isNotNull()).select(
         "device_id", "id", F.to_date("date_creation").alias("business_date"), cancels("is_annule").alias("tc")
     )
-    joined = heads.join(per_ticket, ["device_id", "id"], "left")
+    joined = heads.join(per_ticket.hint("merge"), ["device_id", "id"], "left")
     tc = F.col("tc")
     zero = F.lit(0)
     return joined.groupBy(*STORE_KEY).agg(
@@ -452,7 +450,9 @@ def approx_top_articles(spark: SparkSession, base: str, k: int = 20, share: floa
     lines are listed, most frequent first.
     """
     t = load_tables(spark, base)
-    counts = sale_lines(t.tickets, t.ticket_lines, require_time=False).groupBy("article_id").agg(F.count(F.lit(1)).alias("est_lines"))
+    sales = sale_lines(t.tickets, t.ticket_lines, require_time=False)
+    # Stored: the total and the list both read the counts.
+    counts = pin(sales.groupBy("article_id").agg(F.count(F.lit(1)).alias("est_lines")), "article-counts")
     total = counts.agg(F.sum("est_lines")).first()[0] or 0
     return (
         counts.where(F.col("est_lines") >= F.lit(total * share))
@@ -507,7 +507,7 @@ def date_column_divergence(spark: SparkSession, base: str) -> DataFrame:
         & (F.col("mtt_total") != 0)
     ).select("device_id", F.col("mvm_caisse_id").alias("ticket_id"))
     # One pass: each line counts once on its creation day, once on its update day.
-    both = lines.join(heads, ["device_id", "ticket_id"]).select(
+    both = lines.join(heads.hint("merge"), ["device_id", "ticket_id"]).select(
         "device_id",
         F.explode(
             F.array(
