@@ -10,6 +10,7 @@ add the per-line values rounded to cents, as the export prints them.
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ def _lines_by_ticket(sales: DataFrame, keys: tuple[str, ...], with_rate: bool =
         F.count(F.lit(1)).alias("lines"),
         F.sum(money.gross("mtt_total")).alias("ttc"),
         F.count_if(F.col("mtt_total") < 0).alias("refunds"),
+        F.sum(F.when(F.col("mtt_total") < 0, money.gross("mtt_total"))).alias("refund_ttc"),
     ]
     if with_rate:
         aggs += [
@@ -79,6 +81,96 @@ FROM r GROUP BY device_id, business_date
 """
 
 
+# --- weekly_store_report ----------------------------------------------------------
+
+
+def weekly_store_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per store and ISO week: the accounting of ``store_day_totals``, with the
+    refunds' part of the gross."""
+    t = load_tables(spark, base)
+    sales = sale_lines(t.tickets, t.ticket_lines, stores=t.stores, store_dates=False).withColumn(
+        "week_start", F.trunc("business_date", "week")
+    )
+    per_ticket = _lines_by_ticket(sales, ("device_id", "week_start"), with_rate=True)
+    return per_ticket.groupBy(
+        "device_id",
+        "week_start",
+        # A week belongs to the year that holds its Thursday.
+        F.year(F.date_add("week_start", 3)).alias("iso_year"),
+        F.weekofyear("week_start").alias("iso_week"),
+    ).agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.count(F.lit(1)).alias("tickets"),
+        F.sum("ttc").cast(CENTS_SUM).alias("total_ttc"),
+        F.sum("ht").cast(CENTS_SUM).alias("total_ht"),
+        F.sum("tva").cast(CENTS_SUM).alias("total_tva"),
+        F.sum("refunds").cast("bigint").alias("refund_lines"),
+        F.coalesce(F.sum("refund_ttc"), F.lit(0)).cast(CENTS_SUM).alias("refund_ttc"),
+    )
+
+
+WEEKLY_STORE_REPORT_SQL = f"""
+WITH s AS ({q.sale_lines()}),
+r AS (SELECT s.*, CAST(coalesce(st.vat_rate, 10) AS DECIMAL(7,4)) AS rate,
+             CAST(date_trunc('week', business_date) AS DATE) AS week_start
+      FROM s LEFT JOIN stores st ON st.device_id = s.device_id)
+SELECT device_id, week_start, CAST(isoyear(week_start) AS INTEGER) AS iso_year, CAST(week(week_start) AS INTEGER) AS iso_week,
+       count(*) AS lines, count(DISTINCT ticket_id) AS tickets,
+       CAST(sum({q.gross()}) AS DECIMAL(30,2)) AS total_ttc,
+       CAST(sum({q.net(rate='rate')}) AS DECIMAL(30,2)) AS total_ht,
+       CAST(sum({q.vat(rate='rate')}) AS DECIMAL(30,2)) AS total_tva,
+       count(*) FILTER (WHERE mtt_total < 0) AS refund_lines,
+       CAST(coalesce(sum({q.gross()}) FILTER (WHERE mtt_total < 0), 0) AS DECIMAL(30,2)) AS refund_ttc
+FROM r GROUP BY device_id, week_start
+"""
+
+
+# --- unusual_sales_days -----------------------------------------------------------
+
+
+def unusual_sales_days(spark: SparkSession, base: str, factor: float = 2) -> DataFrame:
+    """Store-days that sold less than the store's usual gross of that weekday
+    divided by ``factor``, or more than ``factor`` times it.
+
+    The usual gross is the exact median over all days from the store's first
+    to its last sale; days without sales count as zero and can be unusual.
+    """
+    t = load_tables(spark, base)
+    sales = sale_lines(t.tickets, t.ticket_lines)
+    daily = pin(sales.groupBy(*STORE_KEY).agg(F.sum(money.gross("mtt_total")).cast(CENTS_SUM).alias("total_ttc")), "daily-sales")
+    spans = daily.groupBy("device_id").agg(F.min("business_date").alias("first"), F.max("business_date").alias("last"))
+    every_day = spans.select("device_id", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 DAY"))).alias("business_date"))
+    days = every_day.join(daily, list(STORE_KEY), "left").select(
+        *STORE_KEY, F.dayofweek("business_date").alias("dow"), F.coalesce("total_ttc", F.lit(0)).cast(CENTS_SUM).alias("total_ttc")
+    )
+    # One list per store and weekday: a value for each week of its history.
+    middle = "sort_array(collect_list(total_ttc))[cast(({}) div 2 as int)]"
+    usual = days.groupBy("device_id", "dow").agg(
+        ((F.expr(middle.format("count(1) - 1")) + F.expr(middle.format("count(1)"))) * F.lit(Decimal("0.5"))).cast("decimal(30,3)").alias("usual_ttc")
+    )
+    times = F.lit(Decimal(str(factor)))
+    direction = F.when(F.col("total_ttc") * times < F.col("usual_ttc"), "low").when(F.col("total_ttc") > F.col("usual_ttc") * times, "high")
+    return (
+        days.join(usual, ["device_id", "dow"])
+        .where(F.col("usual_ttc") > 0)
+        .select(*STORE_KEY, direction.alias("direction"), "total_ttc", "usual_ttc")
+        .where(F.col("direction").isNotNull())
+    )
+
+
+UNUSUAL_SALES_DAYS_SQL = f"""
+WITH d AS (SELECT device_id, business_date, sum({q.gross()}) AS total FROM ({q.sale_lines()}) GROUP BY ALL),
+e AS (SELECT device_id, CAST(unnest(generate_series(min(business_date), max(business_date), INTERVAL 1 DAY)) AS DATE) AS business_date
+      FROM d GROUP BY device_id),
+a AS (SELECT e.device_id, e.business_date, CAST(coalesce(d.total, 0) AS DECIMAL(30,2)) AS total_ttc
+      FROM e LEFT JOIN d ON d.device_id = e.device_id AND d.business_date = e.business_date),
+u AS (SELECT *, CAST(median(CAST(total_ttc * 100 AS BIGINT)) OVER (PARTITION BY device_id, dayofweek(business_date)) / 100
+                     AS DECIMAL(30,3)) AS usual_ttc FROM a)
+SELECT device_id, business_date, CASE WHEN total_ttc * 2 < usual_ttc THEN 'low' ELSE 'high' END AS direction, total_ttc, usual_ttc
+FROM u WHERE usual_ttc > 0 AND (total_ttc * 2 < usual_ttc OR total_ttc > usual_ttc * 2)
+"""
+
+
 # --- vat_rounding_gaps ------------------------------------------------------------
 
 
@@ -202,6 +294,58 @@ GROUP BY device_id, user_id
 """
 
 
+def cashier_cancellation_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Per store and cashier: the share of tickets and of amount that was
+    cancelled.  Amounts add up without their sign, so that refunds do not
+    offset sales; tickets without a cashier form a row of their own."""
+    t = load_tables(spark, base)
+    size = F.abs("mtt_total")
+    per_ticket = t.ticket_lines.groupBy("device_id", F.col("mvm_caisse_id").alias("id")).agg(
+        F.sum(size).alias("amount"), F.sum(F.when(cancels("is_annule"), size)).alias("line_cancelled")
+    )
+    void = cancels("is_annule")
+    removed = F.when(void, F.col("amount")).otherwise(F.col("line_cancelled"))
+    rates = (
+        t.tickets.select("device_id", "id", "user_id", "is_annule")
+        .join(per_ticket.hint("merge"), ["device_id", "id"], "left")
+        .groupBy("device_id", "user_id")
+        .agg(
+            F.count(F.lit(1)).alias("tickets"),
+            F.count_if(void).alias("cancelled_tickets"),
+            F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(30,4)").alias("amount"),
+            F.coalesce(F.sum(removed), F.lit(0)).cast("decimal(30,4)").alias("cancelled_amount"),
+        )
+    )
+    share = F.col("cancelled_amount").cast("double") / F.col("amount").cast("double")
+    return with_cashier(rates, t.cashiers).select(
+        "device_id",
+        "user_id",
+        "usr_nom",
+        "tickets",
+        "cancelled_tickets",
+        (F.col("cancelled_tickets") / F.col("tickets")).alias("ticket_share"),
+        "amount",
+        "cancelled_amount",
+        F.when(F.col("amount") > 0, share).alias("amount_share"),
+    )
+
+
+CASHIER_CANCELLATION_RATE_SQL = """
+WITH l AS (SELECT device_id, mvm_caisse_id AS id, sum(abs(mtt_total)) AS amount,
+                  sum(abs(mtt_total)) FILTER (WHERE is_annule <> 0) AS line_cancelled
+           FROM ticket_lines GROUP BY ALL),
+r AS (SELECT t.device_id, t.user_id, count(*) AS tickets, count(*) FILTER (WHERE t.is_annule <> 0) AS cancelled_tickets,
+             CAST(coalesce(sum(l.amount), 0) AS DECIMAL(30,4)) AS amount,
+             CAST(coalesce(sum(CASE WHEN t.is_annule <> 0 THEN l.amount ELSE l.line_cancelled END), 0) AS DECIMAL(30,4))
+               AS cancelled_amount
+      FROM tickets t LEFT JOIN l ON l.device_id = t.device_id AND l.id = t.id GROUP BY ALL)
+SELECT r.device_id, r.user_id, c.login AS usr_nom, tickets, cancelled_tickets,
+       CAST(cancelled_tickets AS DOUBLE) / tickets AS ticket_share, amount, cancelled_amount,
+       CASE WHEN amount > 0 THEN CAST(cancelled_amount AS DOUBLE) / CAST(amount AS DOUBLE) END AS amount_share
+FROM r LEFT JOIN cashiers c ON c.device_id = r.device_id AND c.id = r.user_id
+"""
+
+
 # --- hourly_sales_profile ----------------------------------------------------------
 
 
