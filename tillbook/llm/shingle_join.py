@@ -180,19 +180,24 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     centres = members.join(popular, "set").groupBy("signature").agg(F.max(F.struct("rank", "set"))["set"].alias("centre"))
     pairs = pin(members.join(centres, "signature").where("set != centre").select("set", "centre").distinct(), "pairs")
 
-    wanted = pairs.select("set").unionByName(pairs.select(F.col("centre").alias("set"))).distinct()
-    first = pin(base.join(wanted, "set").groupBy("set").agg(F.min("id").alias("id")), "first")
+    # Each candidate's centres (no more than it has signatures) travel with its id, so that its shingles move only once.
+    centre_rows = pairs.select(F.col("centre").alias("set")).distinct().withColumn("centre", F.lit(None).cast("long"))
+    wanted = pairs.unionByName(centre_rows).groupBy("set").agg(F.collect_list("centre").alias("centres"), F.bool_or(F.col("centre").isNull()).alias("central"))
+    ids = base.join(wanted.select("set"), "set", "left_semi").groupBy("set").agg(F.min("id").alias("id"))
+    first = pin(ids.join(wanted, "set"), "first")
     candidates = first.count()
+    short = candidates + pairs.count() <= MOST_BROADCAST
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(text.as_py() or "", words) for text in batch.column(1)]
             same = [i for i, (known, s) in enumerate(zip(batch.column(0).to_pylist(), sets, strict=True)) if len(s) and set_id(s) == known]
-            yield pa.record_batch([batch.column(0).take(pa.array(same, pa.int64())), _lists([sets[i] for i in same])], ["set", "shingles"])
+            known, centres, central = (batch.column(i).take(pa.array(same, pa.int64())) for i in (0, 2, 3))
+            yield pa.record_batch([known, _lists([sets[i] for i in same]), centres, central], ["set", "shingles", "centres", "central"])
 
     # A short list of ids goes to the texts; beyond that, texts and ids meet in a shuffle.
-    texts = rows.join(F.broadcast(first) if candidates <= MOST_BROADCAST else first, "id").select("set", "text")
-    sets = pin(texts.mapInArrow(shingled, "set long, shingles array<long>"), "sets")
+    texts = rows.join(F.broadcast(first) if short else first, "id").select("set", "text", "centres", "central")
+    sets = pin(texts.mapInArrow(shingled, "set long, shingles array<long>, centres array<long>, central boolean"), "sets")
     if sets.count() > candidates:  # rows that repeat an id
         sets = pin(sets.dropDuplicates(["set"]), "sets")
 
@@ -205,10 +210,11 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             out.append(bool(_similar(common, len(a), len(b), similarity)))
         return pa.array(out, pa.bool_())
 
-    centre_sets = sets.select(F.col("set").alias("centre"), F.col("shingles").alias("_centre"))
-    compared = pin(pairs.join(sets, "set").join(centre_sets, "centre").select("set", "centre", linked("shingles", "_centre").alias("linked")), "compared")
+    centre_sets = sets.where("central").select(F.col("set").alias("centre"), F.col("shingles").alias("_centre"))
+    compared = sets.select("set", "shingles", F.explode("centres").alias("centre")).join(centre_sets, "centre")
+    compared = pin(compared.select("set", "centre", linked("shingles", "_centre").alias("linked")), "compared")
     links = compared.where("linked").select(F.col("set").alias("a"), F.col("centre").alias("b"))
-    links = links.unionByName(_rest(compared, sets, similarity))
+    links = links.unionByName(_rest(compared, sets.select("set", "shingles"), similarity))
     joined = base.select("id", "n", "set").join(components(links).select(F.col("node").alias("set"), "component"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     joined = pin(joined, "joined")
     smallest = joined.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
@@ -227,20 +233,21 @@ def _rest(compared: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     columns = grouped.select("centre", "set", F.lit(False).alias("odd"), part("columns").alias("column"), each("rows").alias("row"))
     rows = grouped.where("not linked").select("centre", "set", F.lit(True).alias("odd"), part("rows").alias("row"), each("columns").alias("column"))
-    blocks = columns.unionByName(rows).join(sets, "set")
+    # A set that stands on both sides of a block goes there once.
+    places = columns.unionByName(rows).groupBy("centre", "set", "row", "column")
+    blocks = places.agg(F.bool_or("odd").alias("left"), F.bool_or(~F.col("odd")).alias("right")).join(sets, "set")
 
     def compare(table: pa.Table) -> pa.Table:
-        odd = table["odd"].to_numpy()
+        on_left, on_right = table["left"].to_numpy(), table["right"].to_numpy()
         ids, lists = table["set"].to_numpy(), table["shingles"].combine_chunks()
         ends, tokens = lists.offsets.to_numpy(), lists.values.to_numpy()
         size = np.diff(ends)
         owner = np.repeat(np.arange(len(ids)), size)
         tokens = tokens[ends[0] : ends[-1]]
-        left, right = np.flatnonzero(odd), np.flatnonzero(~odd)
-        place = np.zeros(len(ids), np.int64)
-        place[left], place[right] = np.arange(len(left)), np.arange(len(right))
+        left, right = np.flatnonzero(on_left), np.flatnonzero(on_right)
+        left_place, right_place = np.cumsum(on_left) - 1, np.cumsum(on_right) - 1
         names, at = np.unique(tokens, return_inverse=True)
-        both = (np.bincount(at, odd[owner], len(names)) > 0) & (np.bincount(at, ~odd[owner], len(names)) > 0)
+        both = (np.bincount(at, on_left[owner], len(names)) > 0) & (np.bincount(at, on_right[owner], len(names)) > 0)
         number = np.cumsum(both) - 1
         common = np.zeros((len(left), len(right)), np.float32)
         kept = both[at]
@@ -248,17 +255,14 @@ def _rest(compared: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
         for start in range(0, int(both.sum()), 4096):
             now = (at >= start) & (at < start + 4096)
             a, b = (np.zeros((len(x), 4096), np.float32) for x in (left, right))
-            for matrix, side in ((a, odd), (b, ~odd)):
+            for matrix, side, place in ((a, on_left, left_place), (b, on_right, right_place)):
                 mine = now & side[owner]
                 matrix[place[owner[mine]], at[mine] - start] = 1
             common += a @ b.T
         near = np.argwhere(_similar(common.astype(np.int64), size[left][:, None], size[right][None, :], similarity))
         pairs = np.stack([left[near[:, 0]], right[near[:, 1]]], 1)
-        # A set stands on both sides; its two places are one.
-        _, same = np.unique(ids, return_inverse=True)
-        chosen = _spanning(same[pairs], len(ids)) if len(pairs) else []
-        unique = np.unique(ids)
-        return pa.table({"a": pa.array(unique[[x for x, _ in chosen]] if chosen else [], pa.int64()), "b": pa.array(unique[[y for _, y in chosen]] if chosen else [], pa.int64())})
+        chosen = np.array(_spanning(pairs, len(ids)), np.int64).reshape(-1, 2)
+        return pa.table({"a": pa.array(ids[chosen[:, 0]], pa.int64()), "b": pa.array(ids[chosen[:, 1]], pa.int64())})
 
     return blocks.groupBy("centre", "row", "column").applyInArrow(compare, "a long, b long")
 
