@@ -26,9 +26,9 @@ def without_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group whose five-word shingles agree by 80 percent or more."""
     ship_library(spark)
-    return shingle_join.one_of_each_group(docs)
+    return shingle_join.one_of_each_group(docs, words=5, similarity=0.8)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

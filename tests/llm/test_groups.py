@@ -32,8 +32,8 @@ def test_components(spark):
     assert all(got.get(n, n) == low for n, low in expected.items())
 
 
-@pytest.mark.parametrize("block", [1000, 7])
-def test_similar_documents_equal_brute_force(spark, monkeypatch, block):
+@pytest.mark.parametrize(("block", "words", "percent"), [(1000, 3, 90), (7, 5, 80)])
+def test_similar_documents_equal_brute_force(spark, monkeypatch, block, words, percent):
     monkeypatch.setattr(shingle_join, "BLOCK", block)
     draw = random.Random(2)
     vocabulary = [f"w{i}" for i in range(300)]
@@ -46,21 +46,22 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch, block):
                 copy[draw.randrange(len(copy))] = draw.choice(vocabulary)
             texts.append(" ".join(copy))
     rows = [(i, t, "x") for i, t in enumerate(texts)]
-    sets = {i: ({tuple(w[k : k + 3]) for k in range(max(1, len(w) - 2))} if (w := (t or "").lower().split()) else set()) for i, t, _ in rows}
-    links = [(a, b) for a in sets for b in range(a) if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
+    sets = {i: ({tuple(w[k : k + words]) for k in range(max(1, len(w) - words + 1))} if (w := (t or "").lower().split()) else set()) for i, t, _ in rows}
+    links = [(a, b) for a in sets for b in range(a) if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     expected = smallest_reachable(sets, links)
     documents = spark.createDataFrame(rows, "doc_id long, text string, component_id string")
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in shingle_join.similar_groups(documents).collect()}
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in shingle_join.similar_groups(documents, words=words, similarity=percent / 100).collect()}
     assert got == {i: (len(sets[i]), expected[i]) for i in sets}
-    kept = shingle_join.one_of_each_group(documents.union(documents.limit(3)))
+    kept = shingle_join.one_of_each_group(documents.union(documents.limit(3)), words=words, similarity=percent / 100)
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(expected.values())) and kept.columns == documents.columns
 
 
 def test_signatures_meet_under_every_allocation():
-    """Similar sets share a signature also where one-deletion neighbours are used."""
+    """Similar sets share a signature also where one-deletion neighbours are used
+    and segments left out, and their sketches don't rule them out."""
     draw = np.random.default_rng(3)
     partition = shingle_join.Partition(0.9, {bits: 10**12 for bits in range(40)})
-    assert any(loose for _, loose in partition.plans)
+    assert any(loose for _, loose, _ in partition.plans) and any(left_out for _, _, left_out in partition.plans)
     for _ in range(1500):
         size = int(draw.integers(8, 200))
         base = draw.integers(0, 2**63, size).astype(np.uint64)
@@ -69,6 +70,7 @@ def test_signatures_meet_under_every_allocation():
         common = len(np.intersect1d(a, b))
         if 10 * common >= 9 * (len(a) + len(b) - common) and common < max(len(a), len(b)):
             assert len(np.intersect1d(partition.signatures(a), partition.signatures(b)))
+        assert shingle_join._different(shingle_join.sketch(a), shingle_join.sketch(b)) <= len(a) + len(b) - 2 * common
 
 
 def test_vector_groups_find_links(spark):

@@ -5,7 +5,13 @@ similarity t or more differ in at most H = (1 - t) / (1 + t) * (their sizes)
 shingles.  Within a band of sizes the hash universe is cut into segments, so
 that by the pigeonhole principle similar sets agree in a whole segment, or in
 all but one shingle of a segment that also has its one-deletion neighbours
-indexed.  How many segments get neighbours is decided by cost.
+indexed.  How many segments get neighbours is decided by cost.  There are a few
+segments more than that needs, so every set may leave out its smallest ones, in
+which sets would agree by chance.
+
+Most signatures occur once.  So tasks first exchange only short, sorted and
+compressed fingerprints of them, and signatures whose fingerprint repeats are
+made again from the texts.
 
 Sets that agree somewhere are candidates.  Each group of candidates is compared
 with its best connected member; the few that aren't similar to that one are
@@ -17,7 +23,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +41,8 @@ BAND_RATIO = 1.4
 BLOCK = 1000
 #: Shared signatures, or candidates' ids, that are sent to all tasks at most: rows of one or two longs.
 MOST_BROADCAST = 2_000_000
+#: Signatures that a task sorts and packs at once, and that one bucket holds about.
+PACKED, BUCKET = 1 << 22, 1 << 20
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
@@ -77,40 +85,60 @@ class Partition:
         t = self.similarity
         return math.floor((1 - t) / (1 + t) * 2 * largest + 1e-9)
 
-    def _plan(self, low: int, high: int, texts: int) -> tuple[int, int]:
-        """Segments of a band, and how many of them get one-deletion neighbours.
+    def _plan(self, low: int, high: int, texts: int) -> tuple[int, int, int]:
+        """Segments of a band, how many of them get one-deletion neighbours, and
+        how many a set leaves out.
 
-        Each of those makes one segment fewer needed, so all get longer and
-        agree less often by chance, at the price of a signature per shingle.
+        Each with neighbours makes one segment fewer needed, so all get longer
+        and agree less often by chance, at the price of a signature per shingle.
+        Two sets leave out different segments at worst, so each one left out
+        takes two more.
         """
-        most = self.differences(high) + 1
-
-        def cost(loose: int) -> float:
-            size = low / (most - loose)
-            strict_chance, loose_chance = math.exp(-2 * size), ((1 + size) * math.exp(-size)) ** 2
-            return most - 2 * loose + loose * (1 + size) + texts * ((most - 2 * loose) * strict_chance + loose * loose_chance)
-
-        loose = min(range(min(most // 2, 8) + 1), key=cost)
-        return most - loose, loose
+        needed = self.differences(high) + 1
+
+        def cost(plan: tuple[int, int, int]) -> float:
+            """Signatures of a set, and sets that agree with it in a segment too small to tell them apart."""
+            segments, loose, left_out = plan
+            size = low / segments
+            small = math.exp(-size) * (segments + loose * size)
+            chance, beyond = math.exp(-small), small - left_out  # of so many small segments; those not left out
+            for number in range(left_out):
+                beyond += (left_out - number) * chance
+                chance *= small / (number + 1)
+            # Comparing a set takes all its shingles, each several times as long as a packed signature.
+            return segments + loose * size + 3 * low * texts * max(beyond, 0) ** 2 / segments
+
+        plans = []
+        for share in (0, 0.25, 0.5, 1):
+            for left_out in (0, 1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128):
+                segments = math.ceil((needed + 2 * left_out * (2 if share else 1)) / (1 + share))
+                plans.append((segments, math.ceil(segments * share), left_out))
+        return min(plans, key=cost)
 
     def signatures(self, shingles: np.ndarray) -> np.ndarray:
         """Signatures of a set; similar sets that differ share at least one."""
         size = len(shingles)
         band = int(np.searchsorted(self.edges, size, side="right")) - 1
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mix(shingles))])
+        mixed = _mix(shingles)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed)])
         out = []
         # The larger of two sets decides on the band, so sets near its end also enter the next one.
         for b in (band, band + 1) if size >= self.similarity * self.starts[band + 1] else (band,):
-            segments, loose = self.plans[b]
-            if segments + loose < 2:
+            segments, loose, left_out = self.plans[b]
+            if self.differences(self.starts[b + 1] - 1) < 1:
                 continue  # sets so small are only similar when they are equal
             cuts = (np.arange(1, segments) * (2.0**64 / segments)).astype(np.uint64)
             at = np.concatenate([[0], np.searchsorted(shingles, cuts), [size]])
+            sizes = np.diff(at)
             tags = np.arange(segments, dtype=np.uint64) * _C + np.array([b + 1], np.uint64) * _A
-            whole = sums[at[1:]] - sums[at[:-1]]
-            out.append(_mix(whole + tags))
-            for j in range(loose):
-                out.append(_mix(whole[j] - _mix(shingles[at[j] : at[j + 1]]) + tags[j]))
+            whole = sums[at[1:]] - sums[at[:-1]] + tags
+            used = np.ones(segments, bool)
+            used[np.argsort(sizes, kind="stable")[:left_out]] = False
+            out.append(_mix(whole[used]))
+            if loose:
+                owner = np.repeat(np.arange(loose), sizes[:loose])
+                fewer = whole[owner] - mixed[: at[loose]]
+                out.append(_mix(fewer[used[owner]]))
         return np.unique(np.concatenate(out)) if out else np.zeros(0, np.uint64)
 
 
@@ -148,6 +176,91 @@ def _similar(common: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float
     return 10_000 * common >= percent * (a + b - common)
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """One bit for each value of the shingles' last bits: whether an odd number of
+    shingles has it.  Two sets differ in at least as many shingles as their
+    sketches do in bits."""
+    bits = 1 << max(6, (2 * len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def _folded(sketches: np.ndarray, length: int) -> np.ndarray:
+    """Sketches (one a row) as if made with fewer bits."""
+    while sketches.shape[1] > length:
+        half = sketches.shape[1] // 2
+        sketches = sketches[:, :half] ^ sketches[:, half:]
+    return sketches
+
+
+def _different(a: bytes, b: bytes) -> int:
+    """Bits in which two sketches differ."""
+    left, right = (_folded(np.frombuffer(x, np.uint8)[None, :], min(len(a), len(b))) for x in (a, b))
+    return int(np.bitwise_count(left ^ right).sum())
+
+
+def _differences(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The same for every row of ``a`` with every row of ``b``."""
+    out = np.bitwise_count(a).sum(1, dtype=np.int64)[:, None] + np.bitwise_count(b).sum(1, dtype=np.int64)[None, :]
+    for start in range(0, a.shape[1], 512):
+        left, right = (np.unpackbits(x[:, start : start + 512], axis=1).astype(np.float32) for x in (a, b))
+        out -= 2 * (left @ right.T).astype(np.int64)
+    return out
+
+
+def _most_different(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    """Shingles in which similar sets of these sizes can differ."""
+    return np.floor((1 - similarity) / (1 + similarity) * (a + b) + 1e-6)
+
+
+def _signed_sets(batches: Iterator[pa.RecordBatch], partition: Partition, words: int) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """Ids and signatures of the sets of each batch of texts; a task tells equal sets once."""
+    seen: set[int] = set()
+    for batch in batches:
+        fresh = {}
+        for text in batch.column(0):
+            shingles = shingle_set(text.as_py(), words)
+            if len(shingles) and (known := set_id(shingles)) not in seen:
+                seen.add(known)
+                fresh[known] = partition.signatures(shingles)
+        yield list(fresh), list(fresh.values())
+
+
+def _repeated(texts: DataFrame, partition: Partition, words: int, bits: int) -> DataFrame:
+    """``fingerprint``: the first ``bits`` bits of every signature that more than
+    one set may have.  Sorted numbers are stored as their differences, which
+    takes two or three bytes for each."""
+    low_bits = min(bits - 4, 8 + BUCKET.bit_length() - 1)
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[np.ndarray] = []
+
+        def pack() -> pa.RecordBatch:
+            prints = np.sort(np.concatenate([np.zeros(0, np.uint64), *waiting]) >> np.uint64(64 - bits)).astype(np.int64)
+            waiting.clear()
+            prints = prints[np.concatenate([[True, True], prints[2:] != prints[:-2]])[: len(prints)]]  # twice tells as much as more often
+            buckets, starts = np.unique(prints >> low_bits, return_index=True)
+            parts = [np.diff(part, prepend=bucket << low_bits).astype("<u4") for bucket, part in zip(buckets, np.split(prints, starts[1:]))]
+            planes = [pa.compress(part.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True) for part in parts] if len(prints) else []
+            return pa.record_batch([pa.array(buckets, pa.int64()), pa.array([len(p) for p in parts][: len(planes)], pa.int64()), pa.array(planes, pa.binary())], ["bucket", "n", "steps"])
+
+        for _, signatures in _signed_sets(batches, partition, words):
+            waiting.extend(signatures)
+            if sum(map(len, waiting)) >= PACKED:
+                yield pack()
+        yield pack()
+
+    def repeated(table: pa.Table) -> pa.Table:
+        start, found = table["bucket"][0].as_py() << low_bits, []
+        for n, steps in zip(table["n"].to_pylist(), table["steps"]):
+            planes = np.frombuffer(pa.decompress(steps.as_buffer(), 4 * n, "zstd"), np.uint8).reshape(4, n)
+            found.append(start + np.cumsum(np.ascontiguousarray(planes.T).view("<u4").ravel(), dtype=np.int64))
+        prints = np.sort(np.concatenate(found))
+        return pa.table({"fingerprint": pa.array(np.unique(prints[1:][prints[1:] == prints[:-1]]), pa.int64())})
+
+    return texts.mapInArrow(packed, "bucket long, n long, steps binary").groupBy("bucket").applyInArrow(repeated, "fingerprint long")
+
+
 def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.9, words: int = 3) -> DataFrame:
     """Per document ``id_col``, ``n_shingles`` and ``component_id``, the smallest
     id that it reaches over links of ``similarity`` or more.
@@ -157,49 +270,67 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     columns are left out.
     """
     rows = documents.select(column(documents, id_col).cast("long").alias("id"), column(documents, text_col).alias("text"))
-    lengths = rows.groupBy(F.length(F.bin((F.length("text") / 6).cast("long"))).alias("bits")).count().collect()  # at most 64 rows
-    partition = Partition(similarity, {row["bits"]: row["count"] for row in lengths if row["bits"]})
+    size = F.length("text") / 6
+    lengths = rows.groupBy(F.length(F.bin(size.cast("long"))).alias("bits")).agg(F.count(F.lit(1)).alias("texts"), F.sum(size).alias("words")).collect()  # at most 64 rows
+    partition = Partition(similarity, {row["bits"]: row["texts"] for row in lengths if row["bits"]})
 
-    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(text.as_py() or "", words) for text in batch.column(1)]
             ids = pa.array([set_id(s) if len(s) else None for s in sets], pa.int64())
-            sizes = pa.array([len(s) for s in sets], pa.int64())
-            yield pa.record_batch([batch.column(0), sizes, ids, _lists([partition.signatures(s) if len(s) else s for s in sets])], ["id", "n", "set", "signatures"])
+            yield pa.record_batch([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), ids], ["id", "n", "set"])
 
-    base = pin(rows.mapInArrow(signed, "id long, n long, set long, signatures array<long>"), "signatures")
-    spread = base.select("set", F.explode("signatures").alias("signature"))
-    shared = pin(
-        spread.groupBy("signature").agg(F.min("set").alias("_low"), F.max("set").alias("_high")).where("_low < _high").select("signature"), "shared"
-    )
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for known, signatures in _signed_sets(batches, partition, words):
+            yield pa.record_batch([pa.array(known, pa.int64()), _lists(signatures)], ["set", "signatures"])
+
+    base = pin(rows.mapInArrow(identified, "id long, n long, set long"), "sets")
+    texts = rows.select("text").where("text is not null")
+    bits = 40 if not lengths else min(60, 8 + math.ceil(math.log2(2 + 2 * sum(row["words"] or 0 for row in lengths))))
+    shared = pin(_repeated(texts, partition, words, bits), "shared")
     few = shared.count() <= MOST_BROADCAST
-    members = pin(spread.join(F.broadcast(shared) if few else shared, "signature").distinct(), "candidates")
+    spread = texts.mapInArrow(signed, "set long, signatures array<long>").select("set", F.explode("signatures").alias("signature"))
+    spread = spread.withColumn("fingerprint", F.shiftrightunsigned("signature", 64 - bits)).join(F.broadcast(shared) if few else shared, "fingerprint")
+    found = pin(spread.select("set", "signature").distinct(), "found")
+    # Of signatures that the same sets share, one is enough.
+    same = found.groupBy("signature").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("set")).alias("who")).where("n > 1")
+    members = pin(found.join(same.groupBy("n", "who").agg(F.min("signature").alias("signature")).select("signature"), "signature"), "candidates")
     sharers = members.groupBy("signature").agg(F.count(F.lit(1)).alias("n"))
     # The set that shares most is nearest to all others of its group; it stands for every signature it has.
     popular = members.join(sharers, "signature").groupBy("set").agg(F.sum("n").alias("rank"))
     centres = members.join(popular, "set").groupBy("signature").agg(F.max(F.struct("rank", "set"))["set"].alias("centre"))
     pairs = pin(members.join(centres, "signature").where("set != centre").select("set", "centre").distinct(), "pairs")
 
-    # Each candidate's centres (no more than it has signatures) travel with its id, so that its shingles move only once.
-    centre_rows = pairs.select(F.col("centre").alias("set")).distinct().withColumn("centre", F.lit(None).cast("long"))
-    wanted = pairs.unionByName(centre_rows).groupBy("set").agg(F.collect_list("centre").alias("centres"), F.bool_or(F.col("centre").isNull()).alias("central"))
-    ids = base.join(wanted.select("set"), "set", "left_semi").groupBy("set").agg(F.min("id").alias("id"))
-    first = pin(ids.join(wanted, "set"), "first")
-    candidates = first.count()
-    short = candidates + pairs.count() <= MOST_BROADCAST
+    wanted = pairs.select("set").union(pairs.select("centre")).distinct()
+    first = pin(base.join(wanted, "set", "left_semi").groupBy("set").agg(F.min("id").alias("id"), F.min("n").alias("n")), "first")
 
-    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_set(text.as_py() or "", words) for text in batch.column(1)]
-            same = [i for i, (known, s) in enumerate(zip(batch.column(0).to_pylist(), sets, strict=True)) if len(s) and set_id(s) == known]
-            known, centres, central = (batch.column(i).take(pa.array(same, pa.int64())) for i in (0, 2, 3))
-            yield pa.record_batch([known, _lists([sets[i] for i in same]), centres, central], ["set", "shingles", "centres", "central"])
+    def taken(form: Callable[[np.ndarray], object], kind: pa.DataType) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                made = [(known, form(s)) for known, text in zip(batch.column(0).to_pylist(), batch.column(1)) if len(s := shingle_set(text.as_py() or "", words)) and set_id(s) == known]
+                yield pa.record_batch([pa.array([known for known, _ in made], pa.int64()), pa.array([x for _, x in made], kind)], ["set", "data"])
+
+        return run
+
+    def read_again(ids: DataFrame, form: Callable[[np.ndarray], object], kind: pa.DataType, schema: str) -> DataFrame:
+        """What ``form`` makes of the sets of ``ids``, from the texts; a short list
+        of ids goes to the texts, beyond that both meet in a shuffle."""
+        ids = pin(ids.select("set", "id"), "ids")
+        chosen = rows.join(F.broadcast(ids) if ids.count() <= MOST_BROADCAST else ids, "id").select("set", "text")
+        out = pin(chosen.mapInArrow(taken(form, kind), f"set long, data {schema}"), schema[:5])
+        return out if out.count() <= ids.count() else pin(out.dropDuplicates(["set"]), schema[:5])  # rows that repeat an id
 
-    # A short list of ids goes to the texts; beyond that, texts and ids meet in a shuffle.
-    texts = rows.join(F.broadcast(first) if short else first, "id").select("set", "text", "centres", "central")
-    sets = pin(texts.mapInArrow(shingled, "set long, shingles array<long>, centres array<long>, central boolean"), "sets")
-    if sets.count() > candidates:  # rows that repeat an id
-        sets = pin(sets.dropDuplicates(["set"]), "sets")
+    def shingles_of(wanted: DataFrame) -> DataFrame:
+        ids = first.join(wanted.distinct(), "set", "left_semi")
+        return read_again(ids, lambda s: s.view(np.int64), pa.list_(pa.int64()), "array<long>").withColumnRenamed("data", "shingles")
+
+    sketches = first.select("set", "n").join(read_again(first, sketch, pa.binary(), "binary"), "set").withColumnRenamed("data", "sketch")
+    sketches = pin(sketches, "sketches")
+
+    @F.arrow_udf("boolean")
+    def possible(left: pa.Array, left_n: pa.Array, right: pa.Array, right_n: pa.Array) -> pa.Array:
+        most = _most_different(left_n.to_numpy(), right_n.to_numpy(), similarity)
+        return pa.array([_different(a.as_py(), b.as_py()) <= m for a, b, m in zip(left, right, most, strict=True)], pa.bool_())
 
     @F.arrow_udf("boolean")
     def linked(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -210,20 +341,28 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             out.append(bool(_similar(common, len(a), len(b), similarity)))
         return pa.array(out, pa.bool_())
 
-    centre_sets = sets.where("central").select(F.col("set").alias("centre"), F.col("shingles").alias("_centre"))
-    compared = sets.select("set", "shingles", F.explode("centres").alias("centre")).join(centre_sets, "centre")
-    compared = pin(compared.select("set", "centre", linked("shingles", "_centre").alias("linked")), "compared")
+    def centres_of(frame: DataFrame) -> DataFrame:
+        return frame.toDF("centre", *(f"_{c}" for c in frame.columns[1:]))
+
+    # Sketches rule out most pairs; only sets of the others are fetched and compared.
+    sketched = pairs.join(sketches, "set").join(centres_of(sketches), "centre")
+    near = pin(sketched.select("set", "centre", possible("sketch", "n", "_sketch", "_n").alias("near")), "near")
+    close = near.where("near").select("set", "centre")
+    sets = shingles_of(close.select("set").union(close.select("centre")))
+    compared = close.join(sets, "set").join(centres_of(sets), "centre").select("set", "centre", linked("shingles", "_shingles").alias("linked"))
+    compared = pin(compared.unionByName(near.where("not near").select("set", "centre", F.lit(False).alias("linked"))), "compared")
     links = compared.where("linked").select(F.col("set").alias("a"), F.col("centre").alias("b"))
-    links = links.unionByName(_rest(compared, sets.select("set", "shingles"), similarity))
+    links = links.unionByName(_rest(compared, sketches, shingles_of, similarity))
     joined = base.select("id", "n", "set").join(components(links).select(F.col("node").alias("set"), "component"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     joined = pin(joined, "joined")
     smallest = joined.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
     return joined.join(smallest, "component", "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
-def _rest(compared: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def _rest(compared: DataFrame, sketches: DataFrame, shingles_of: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
     """Links of the sets that aren't similar to their group's centre with the
-    other members, by blocks of at most about BLOCK sets on either side."""
+    other members, by blocks of at most about BLOCK sets on either side.  Only
+    sets whose sketch is near another's of their block are compared in full."""
     sizes = (
         compared.groupBy("centre").agg(F.count(F.lit(1)).alias("all"), F.count_if(~F.col("linked")).alias("odd")).where("odd > 0 and all > 1")
         .select("centre", F.ceil(F.col("all") / BLOCK).alias("columns"), F.ceil(F.col("odd") / BLOCK).alias("rows"))
@@ -235,7 +374,31 @@ def _rest(compared: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     rows = grouped.where("not linked").select("centre", "set", F.lit(True).alias("odd"), part("rows").alias("row"), each("columns").alias("column"))
     # A set that stands on both sides of a block goes there once.
     places = columns.unionByName(rows).groupBy("centre", "set", "row", "column")
-    blocks = places.agg(F.bool_or("odd").alias("left"), F.bool_or(~F.col("odd")).alias("right")).join(sets, "set")
+    places = places.agg(F.bool_or("odd").alias("left"), F.bool_or(~F.col("odd")).alias("right")).join(sketches, "set")
+
+    def narrow(table: pa.Table) -> pa.Table:
+        ids, size = table["set"].to_numpy(), table["n"].to_numpy()
+        on_left, on_right = (table[side].to_numpy() for side in ("left", "right"))
+        packed = table["sketch"].to_pylist()
+        lengths = np.array([len(x) for x in packed])
+        near = np.zeros((2, len(ids)), bool)
+        for length in np.unique(lengths):
+            left = np.flatnonzero(on_left & (lengths == length))
+            for other in np.unique(lengths):
+                if similarity * max(length, other) >= 2 * min(length, other):
+                    continue  # sets of such different sizes aren't similar
+                right = np.flatnonzero(on_right & (lengths == other))
+                if len(left) and len(right):
+                    a, b = (_folded(np.frombuffer(b"".join(packed[i] for i in side), np.uint8).reshape(len(side), -1), min(length, other)) for side in (left, right))
+                    found = _differences(a, b) <= _most_different(size[left][:, None], size[right][None, :], similarity)
+                    found &= ids[left][:, None] != ids[right][None, :]
+                    near[0, left] |= found.any(1)
+                    near[1, right] |= found.any(0)
+        table = table.select(["centre", "row", "column", "set"]).append_column("left", pa.array(near[0])).append_column("right", pa.array(near[1]))
+        return table.filter(pa.array(near.any(0)))
+
+    kept = pin(places.groupBy("centre", "row", "column").applyInArrow(narrow, "centre long, row long, column long, set long, left boolean, right boolean"), "blocks")
+    blocks = kept.join(shingles_of(kept.select("set")), "set")
 
     def compare(table: pa.Table) -> pa.Table:
         on_left, on_right = table["left"].to_numpy(), table["right"].to_numpy()
