@@ -22,7 +22,6 @@ in one component, and no group's pairs are all written out.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -44,7 +43,6 @@ MOST_BROADCAST = 2_000_000
 #: Signatures that a task sorts and packs at once, and that one bucket holds about.
 PACKED, BUCKET = 1 << 22, 1 << 20
 
-_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
@@ -57,15 +55,16 @@ def _mix(x: np.ndarray) -> np.ndarray:
 def shingle_set(text: str, words: int = 3) -> np.ndarray:
     """Sorted hashes of the distinct shingles; a text of fewer words is one
     shingle, one without words has none."""
-    found = _WORD.findall(lower_ascii(text).encode())
+    found = lower_ascii(text).encode().split()  # bytes are split at ASCII white space only
     if not found:
         return np.zeros(0, np.uint64)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
     n = max(1, len(found) - words + 1)
     out = np.full(n, min(words, len(found)), np.uint64)
     for k in range(min(words, len(found))):
-        out = _mix(out * _A + hashes[k : k + n])
-    return np.unique(out)
+        out = out * _A + hashes[k : k + n]
+    out = np.sort(_mix(out))
+    return out[np.concatenate([[True], out[1:] != out[:-1]])]
 
 
 class Partition:
@@ -226,13 +225,14 @@ def _signed_sets(batches: Iterator[pa.RecordBatch], partition: Partition, words:
         yield list(fresh), list(fresh.values())
 
 
-def _repeated(texts: DataFrame, partition: Partition, words: int, bits: int) -> DataFrame:
-    """``fingerprint``: the first ``bits`` bits of every signature that more than
-    one set may have.  Sorted numbers are stored as their differences, which
-    takes two or three bytes for each."""
-    low_bits = min(bits - 4, 8 + BUCKET.bit_length() - 1)
+def _identified(rows: DataFrame, partition: Partition, words: int, bits: int) -> DataFrame:
+    """``id``, ``n`` and ``set`` of every text and, in rows with a ``bucket``, the
+    first ``bits`` bits of the signatures.  Sorted numbers are stored as their
+    differences, which takes two or three bytes for each."""
+    low_bits = _low_bits(bits)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         waiting: list[np.ndarray] = []
 
         def pack() -> pa.RecordBatch:
@@ -242,14 +242,35 @@ def _repeated(texts: DataFrame, partition: Partition, words: int, bits: int) ->
             buckets, starts = np.unique(prints >> low_bits, return_index=True)
             parts = [np.diff(part, prepend=bucket << low_bits).astype("<u4") for bucket, part in zip(buckets, np.split(prints, starts[1:]))]
             planes = [pa.compress(part.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True) for part in parts] if len(prints) else []
-            return pa.record_batch([pa.array(buckets, pa.int64()), pa.array([len(p) for p in parts][: len(planes)], pa.int64()), pa.array(planes, pa.binary())], ["bucket", "n", "steps"])
+            none, counts = pa.nulls(len(planes), pa.int64()), pa.array([len(p) for p in parts][: len(planes)], pa.int64())
+            return pa.record_batch([none, counts, none, pa.array(buckets, pa.int64()), pa.array(planes, pa.binary())], names)
 
-        for _, signatures in _signed_sets(batches, partition, words):
-            waiting.extend(signatures)
+        for batch in batches:
+            sets = [shingle_set(text.as_py() or "", words) for text in batch.column(1)]
+            ids = [set_id(s) if len(s) else None for s in sets]
+            for known, shingles in zip(ids, sets, strict=True):
+                if known is not None and known not in seen:
+                    seen.add(known)
+                    waiting.append(partition.signatures(shingles))
+            sizes = pa.array([len(s) for s in sets], pa.int64())
+            yield pa.record_batch([batch.column(0), sizes, pa.array(ids, pa.int64()), pa.nulls(len(ids), pa.int64()), pa.nulls(len(ids), pa.binary())], names)
             if sum(map(len, waiting)) >= PACKED:
                 yield pack()
         yield pack()
 
+    names = ["id", "n", "set", "bucket", "steps"]
+    return rows.mapInArrow(packed, "id long, n long, set long, bucket long, steps binary")
+
+
+def _low_bits(bits: int) -> int:
+    """Bits of a fingerprint that don't tell its bucket."""
+    return min(bits - 4, 8 + BUCKET.bit_length() - 1)
+
+
+def _repeated(packed: DataFrame, bits: int) -> DataFrame:
+    """``fingerprint``: those that more than one set may have."""
+    low_bits = _low_bits(bits)
+
     def repeated(table: pa.Table) -> pa.Table:
         start, found = table["bucket"][0].as_py() << low_bits, []
         for n, steps in zip(table["n"].to_pylist(), table["steps"]):
@@ -258,7 +279,7 @@ def _repeated(texts: DataFrame, partition: Partition, words: int, bits: int) ->
         prints = np.sort(np.concatenate(found))
         return pa.table({"fingerprint": pa.array(np.unique(prints[1:][prints[1:] == prints[:-1]]), pa.int64())})
 
-    return texts.mapInArrow(packed, "bucket long, n long, steps binary").groupBy("bucket").applyInArrow(repeated, "fingerprint long")
+    return packed.groupBy("bucket").applyInArrow(repeated, "fingerprint long")
 
 
 def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.9, words: int = 3) -> DataFrame:
@@ -274,20 +295,15 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     lengths = rows.groupBy(F.length(F.bin(size.cast("long"))).alias("bits")).agg(F.count(F.lit(1)).alias("texts"), F.sum(size).alias("words")).collect()  # at most 64 rows
     partition = Partition(similarity, {row["bits"]: row["texts"] for row in lengths if row["bits"]})
 
-    def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_set(text.as_py() or "", words) for text in batch.column(1)]
-            ids = pa.array([set_id(s) if len(s) else None for s in sets], pa.int64())
-            yield pa.record_batch([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), ids], ["id", "n", "set"])
-
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for known, signatures in _signed_sets(batches, partition, words):
             yield pa.record_batch([pa.array(known, pa.int64()), _lists(signatures)], ["set", "signatures"])
 
-    base = pin(rows.mapInArrow(identified, "id long, n long, set long"), "sets")
     texts = rows.select("text").where("text is not null")
     bits = 40 if not lengths else min(60, 8 + math.ceil(math.log2(2 + 2 * sum(row["words"] or 0 for row in lengths))))
-    shared = pin(_repeated(texts, partition, words, bits), "shared")
+    identified = pin(_identified(rows, partition, words, bits), "identified")
+    base = identified.where("bucket is null").select("id", "n", "set")
+    shared = pin(_repeated(identified.where("bucket is not null").select("bucket", "n", "steps"), bits), "shared")
     few = shared.count() <= MOST_BROADCAST
     spread = texts.mapInArrow(signed, "set long, signatures array<long>").select("set", F.explode("signatures").alias("signature"))
     spread = spread.withColumn("fingerprint", F.shiftrightunsigned("signature", 64 - bits)).join(F.broadcast(shared) if few else shared, "fingerprint")
