@@ -3,10 +3,10 @@
 The language model is a character n-gram model with modified Kneser-Ney
 smoothing, trained on the corpus itself.  Spark counts the n-grams of every
 whole text, per language, and computes discounts, continuation counts and
-interpolated probabilities as DataFrame aggregations.  The finished model is
-stored as arrays sorted by a hash of language and n-gram; hashes fall into a
-fixed universe of slots, so the model that tasks receive has a size bound that
-no corpus exceeds.
+interpolated probabilities as DataFrame aggregations.  The model keeps every
+n-gram.  Tasks receive the frequent ones as arrays sorted by hash, which cover
+nearly all of a text; what a text has beyond them meets the rest of the model
+in a join, so neither part has to fit the memory of one machine.
 
 A document is rejected when its perplexity lies outside the band of its
 language: the median of the logarithm plus or minus a multiple of its spread.
@@ -19,7 +19,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.common import WORD, column, free_name
@@ -28,8 +28,8 @@ from tillbook.session import pin
 ORDER = 5
 #: Bits of a character's class; an n-gram is its classes side by side in one long.
 CHAR_BITS = 12
-#: A model keeps at most 2 ** SLOT_BITS n-grams of full length, 16 bytes each: 67 MB, and less for each shorter length.
-SLOT_BITS = 22
+#: N-grams that every task receives, at most, about 16 bytes each; texts meet the others in a join.
+FREQUENT_GRAMS = 1 << 22
 #: Characters that one step takes at most, unless a single text is longer.
 CHUNK_CHARS = 1 << 20
 #: Distinct n-grams that a task gathers before it passes their counts on.
@@ -153,12 +153,53 @@ def count_grams(documents: DataFrame, text_col: str = "text", lang_col: str = "l
     return rows.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def fold_counts(counts: DataFrame) -> DataFrame:
-    """At most 2 ** SLOT_BITS of the counts: where n-grams share a slot of the
-    hash universe the most frequent one stays, and the others are scored by
-    their shorter n-grams.  Rare below some million kinds."""
-    slot = F.xxhash64("lang", "gram").bitwiseAND((1 << SLOT_BITS) - 1)
-    return counts.groupBy(slot.alias("slot")).agg(F.max(F.struct("n", "gram", "lang")).alias("_m")).select("_m.*")
+def _prefix(gram: str) -> Column:
+    """The n-gram without its last character."""
+    return F.shiftright(gram, CHAR_BITS)
+
+
+def _suffix(gram: str, size: int) -> Column:
+    """The last ``size`` characters of an n-gram."""
+    return F.col(gram).bitwiseAND(F.lit((1 << CHAR_BITS * size) - 1))
+
+
+def _discounts(level: DataFrame) -> DataFrame:
+    """Per language what counts of 1, 2, and 3 or more give up to unseen n-grams."""
+    once, twice, thrice, four = (F.col(name) for name in ("_1", "_2", "_3", "_4"))
+    y = once / (once + 2 * twice)
+    usual = (once > 0) & (twice > 0) & (thrice > 0) & (four > 0)
+    found = ((1 - 2 * y * twice / once, 0.95, 0.5), (2 - 3 * y * thrice / twice, 1.9, 0.75), (3 - 4 * y * four / thrice, 2.9, 0.9))
+    return level.groupBy(F.col("lang").alias("_l")).agg(*(F.count_if(F.col("n") == k).alias(f"_{k}") for k in (1, 2, 3, 4))).select(
+        "_l", *(F.when(usual, F.greatest(F.lit(0.1), F.least(F.lit(most), cut))).otherwise(other).alias(f"cut{k}") for k, (cut, most, other) in enumerate(found, 1))
+    )
+
+
+def gram_probabilities(counts: DataFrame) -> DataFrame:
+    """``lang``, ``gram``, ``n`` and ``log_p``, the logarithm of the last
+    character's interpolated probability after the characters before it.
+
+    N-grams with a count of 0 get what the model keeps for unseen ones, and
+    null in a language without any count.
+    """
+    levels = {ORDER: pin(counts.select("lang", "gram", "n", F.col("n").alias("often")), "grams")}
+    for size in range(ORDER - 1, 0, -1):
+        # An n-gram counts by how many characters stand before it; at a text's start nothing does, and its frequency counts.
+        shorter = levels[size + 1].groupBy("lang", _suffix("gram", size).alias("gram")).agg(F.count_if(F.col("n") > 0).alias("kinds"), F.sum("often").alias("often"))
+        starts = (F.shiftright("gram", CHAR_BITS * (size - 1)) == 0) & F.lit(size > 1)
+        levels[size] = pin(shorter.select("lang", "gram", F.when(starts, F.col("often")).otherwise(F.col("kinds")).alias("n"), "often"), "grams")
+    letters = F.count_if(F.col("n") > 0)
+    lower = levels[1].groupBy(F.col("lang").alias("_lower_lang")).agg(F.when(letters > 0, 1 / (letters + 1)).alias("lower")).withColumn("_lower_gram", F.lit(0).cast("long"))
+    for size in range(1, ORDER + 1):
+        # One row for each language.
+        level = levels[size].join(F.broadcast(_discounts(levels[size])), F.col("lang").eqNullSafe(F.col("_l")))
+        cut = F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, F.col("cut1")).when(F.col("n") == 2, F.col("cut2")).otherwise(F.col("cut3"))
+        history = Window.partitionBy("lang", _prefix("gram"))
+        level = level.select("lang", "gram", "n", cut.alias("cut")).select("*", F.sum("n").over(history).alias("total"), F.sum("cut").over(history).alias("left"))
+        shorter = F.broadcast(lower) if size == 1 else lower
+        p = F.when(F.col("total") > 0, (F.col("n") - F.col("cut") + F.col("left") * F.col("lower")) / F.col("total")).otherwise(F.col("lower"))
+        level = level.join(shorter, F.col("lang").eqNullSafe(F.col("_lower_lang")) & (_suffix("gram", size - 1) == F.col("_lower_gram"))).select("lang", "gram", "n", p.alias("p"))
+        lower = level.select(F.col("lang").alias("_lower_lang"), F.col("gram").alias("_lower_gram"), F.col("p").alias("lower"))
+    return level.select("lang", "gram", "n", F.log("p").cast("float").alias("log_p"))
 
 
 class HashArray:
@@ -195,99 +236,51 @@ class HashArray:
         return out
 
 
-class NgramModel:
-    """Modified Kneser-Ney model of one language in sorted arrays.
+def split_by_frequency(model: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The model's most frequent n-grams, FREQUENT_GRAMS at most, and the others
+    (None if there are none)."""
+    size = F.floor(F.log2(F.greatest("n", F.lit(1))))
+    total, least = 0, None
+    for row in model.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        total += row["count"]
+        if total > FREQUENT_GRAMS:
+            least = row["size"] + 1
+            break
+    return (model, None) if least is None else (model.where(size >= least), model.where(size < least))
 
-    ``levels[k]`` holds, for n-grams of k characters, the keys sorted by hash,
-    the logarithm of the last character's interpolated probability, and the
-    logarithm of the weight that shorter histories get after this n-gram.
-    """
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        order = np.argsort(grams)
-        keys, kinds, often = grams[order], counts[order].astype(np.float64), counts[order].astype(np.float64)
-        found: dict[int, tuple[np.ndarray, np.ndarray]] = {ORDER: (keys, kinds)}
-        for size in range(ORDER - 1, 0, -1):
-            # An n-gram counts by how many characters stand before it; at a text's start nothing does, and its frequency counts.
-            keys, at = np.unique(keys & ((1 << CHAR_BITS * size) - 1), return_inverse=True)
-            kinds, often = np.bincount(at).astype(np.float64), np.bincount(at, often)
-            found[size] = keys, np.where((keys >> CHAR_BITS * (size - 1) == 0) & (size > 1), often, kinds)
-        found[0] = np.zeros(1, np.int64), np.ones(1)
-        shorter, lower = found[0][0], 1 / np.array([len(found[1][0]) + 1.0])
-        logs: dict[int, np.ndarray] = {0: np.log(lower)}
-        weights: dict[int, np.ndarray] = {}
-        for size in range(1, ORDER + 1):
-            keys, n = found[size]
-            cut = self._discounts(n)[np.minimum(n, 3).astype(np.int64)]
-            history, at = np.unique(keys >> CHAR_BITS, return_inverse=True)
-            total = np.bincount(at, n)
-            left = np.bincount(at, cut) / total
-            p = (n - cut) / total[at] + left[at] * lower[np.searchsorted(shorter, keys & ((1 << CHAR_BITS * (size - 1)) - 1))]
-            # A text's first characters follow padding, which has no entry of its own.
-            weights[size - 1] = np.zeros(len(shorter))
-            place = np.minimum(np.searchsorted(shorter, history), len(shorter) - 1)
-            real = shorter[place] == history
-            weights[size - 1][place[real]] = np.log(left[real])
-            shorter, lower, logs[size] = keys, p, np.log(p)
-        weights[ORDER] = np.zeros(len(shorter))
-        self.levels: dict[int, tuple[HashArray, np.ndarray, np.ndarray]] = {}
-        for size, (keys, _) in found.items():
-            index = HashArray(keys)
-            values = (np.append(x[index.order], 0).astype(np.float32) for x in (logs[size], weights[size]))
-            self.levels[size] = (index, *values)
 
-    @staticmethod
-    def _discounts(n: np.ndarray) -> np.ndarray:
-        """What counts of 0, 1, 2, and 3 or more give up to unseen n-grams."""
-        once, twice, thrice, four = (float((n == k).sum()) for k in (1, 2, 3, 4))
-        if not (once and twice and thrice and four):
-            return np.array([0, 0.5, 0.75, 0.9])
-        y = once / (once + 2 * twice)
-        found = np.array([0, 1 - 2 * y * twice / once, 2 - 3 * y * thrice / twice, 3 - 4 * y * four / thrice])
-        return np.clip(found, [0, 0.1, 0.1, 0.1], [0, 0.95, 1.9, 2.9])
-
-    def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """Of each n-gram's last character after the characters before it."""
-        index, logs, _ = self.levels[ORDER]
-        at = index.find(grams)
-        out = logs[at].astype(np.float64)
-        rest = np.flatnonzero(at < 0)
-        for size in range(ORDER - 1, -1, -1):
-            if not len(rest):
-                break
-            longer, (index, logs, weights) = grams[rest], self.levels[size]
-            # The last value of each array is 0: histories without an entry weigh nothing.
-            out[rest] += weights[index.find((longer >> CHAR_BITS) & ((1 << CHAR_BITS * size) - 1))]
-            at = index.find(longer & ((1 << CHAR_BITS * size) - 1))
-            out[rest[at >= 0]] += logs[at[at >= 0]]
-            rest = rest[at < 0]
-        return out
-
-
-def train(documents: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str | None, NgramModel]:
-    """A model for each language, from counts over all whole texts."""
-    table = fold_counts(count_grams(documents, text_col, lang_col)).toArrow()
+def _arrays(model: DataFrame) -> dict[str | None, tuple[HashArray, np.ndarray]]:
+    """Per language the n-grams sorted by hash, and their logarithms."""
+    table = model.select("lang", "gram", "log_p").toArrow()
     langs = table["lang"].combine_chunks().dictionary_encode()
     code = langs.indices.fill_null(-1).to_numpy(zero_copy_only=False)
-    gram, n = table["gram"].to_numpy(), table["n"].to_numpy()
+    gram, log_p = table["gram"].to_numpy(), table["log_p"].to_numpy()
     names = [*langs.dictionary.to_pylist(), None]
-    return {names[k]: NgramModel(gram[code == k], n[code == k]) for k in np.unique(code)}
+    out = {}
+    for k in np.unique(code):
+        index = HashArray(gram[code == k])
+        out[names[k]] = index, log_p[code == k][index.order]
+    return out
 
 
 _FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_scored")
 
 
-def text_scores(documents: DataFrame, text_col: str = "text", lang_col: str = "lang", trained_on: DataFrame | None = None) -> Column:
-    """A struct column for ``documents``: ``n_words``, ``word_chars``, ``n_symbols``,
-    ``n_dup_lines``, ``n_repeat_words``, ``n_scored`` (characters that the model
-    scored) and ``log_perplexity`` (null for texts without a word).
+def text_scores(documents: DataFrame, carry: Sequence[str] = (), text_col: str = "text", lang_col: str = "lang", trained_on: DataFrame | None = None) -> DataFrame:
+    """``_row`` (a struct of the columns ``carry``), ``lang``, ``n_words``, ``word_chars``,
+    ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``n_scored`` (characters that
+    the model scored) and ``log_perplexity`` (null for texts without a word).
 
     ``trained_on`` (default: the documents themselves) gives the model's counts.
     """
-    source = documents if trained_on is None else trained_on
-    shared = documents.sparkSession.sparkContext.broadcast(train(source, text_col, lang_col))
-
-    @F.arrow_udf(", ".join(f"{name} long" for name in _FIELDS) + ", log_perplexity double")
+    counts = count_grams(documents, text_col, lang_col)
+    if trained_on is not None:
+        unseen = counts.withColumn("n", F.lit(0).cast("long"))
+        counts = count_grams(trained_on, text_col, lang_col).unionByName(unseen).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    frequent, others = split_by_frequency(pin(gram_probabilities(counts), "model"))
+    shared = documents.sparkSession.sparkContext.broadcast(_arrays(frequent))
+
+    @F.arrow_udf(", ".join(f"{name} long" for name in _FIELDS) + ", log_sum double, others array<long>")
     def scores(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         models = shared.value
         for text_array, lang_array in batches:
@@ -296,18 +289,40 @@ def text_scores(documents: DataFrame, text_col: str = "text", lang_col: str = "l
             for i, lang in enumerate(lang_array.to_pylist()):
                 rows_of[lang].append(i)
             stats = np.array([text_statistics(text) for text in texts], np.int64).reshape(len(texts), -1)
-            lengths, logs = np.zeros(len(texts), np.int64), np.full(len(texts), np.nan)
+            lengths, sums = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+            missed: list[np.ndarray | None] = [None] * len(texts)
             for lang, rows in rows_of.items():
-                for part in _chunks([texts[i] for i in rows]) if lang in models else ():
+                for part in _chunks([texts[i] for i in rows]):
                     grams, n = _grams([texts[i] for i in rows[part]])
-                    total = np.concatenate([[0.0], np.cumsum(models[lang].log_probabilities(grams))])
-                    ends = np.cumsum(n)
+                    logs, found = np.zeros(len(grams)), np.zeros(len(grams), bool)
+                    if lang in models:
+                        index, log_p = models[lang]
+                        at = index.find(grams)
+                        found = at >= 0
+                        logs[found] = log_p[at[found]]
+                    total, ends = np.concatenate([[0.0], np.cumsum(logs)]), np.cumsum(n)
                     lengths[rows[part]] = n
-                    logs[rows[part]] = np.where(n > 0, (total[ends - n] - total[ends]) / np.maximum(n, 1), np.nan)
-            columns = [*(pa.array(stats[:, k]) for k in range(stats.shape[1])), pa.array(lengths), pa.array(logs, mask=np.isnan(logs))]
-            yield pa.StructArray.from_arrays(columns, [*_FIELDS, "log_perplexity"])
-
-    return scores(column(documents, text_col), column(documents, lang_col).cast("string"))
+                    sums[rows[part]] = total[ends] - total[ends - n]
+                    if not found.all():
+                        for i, begin, end in zip(rows[part], ends - n, ends, strict=True):
+                            missed[i] = grams[begin:end][~found[begin:end]]
+            columns = [*(pa.array(stats[:, k]) for k in range(stats.shape[1])), pa.array(lengths), pa.array(sums), pa.array(missed, pa.list_(pa.int64()))]
+            yield pa.StructArray.from_arrays(columns, [*_FIELDS, "log_sum", "others"])
+
+    lang = column(documents, lang_col).cast("string")
+    name = free_name(documents, "_scores")
+    scored = documents.withColumn(name, scores(column(documents, text_col), lang)).select(
+        F.struct(*(column(documents, c) for c in carry)).alias("_row"), lang.alias("lang"), f"{name}.*"
+    )
+    if others is None:
+        scored = scored.withColumn("rest", F.lit(0.0))
+    else:
+        scored = pin(scored.withColumn("_id", F.monotonically_increasing_id()), "scored")
+        wanted = scored.select(F.col("_id").alias("_of"), F.col("lang").alias("_l"), F.explode("others").alias("_gram"))
+        rest = wanted.join(others, F.col("_l").eqNullSafe(F.col("lang")) & (F.col("_gram") == F.col("gram"))).groupBy("_of").agg(F.sum("log_p").alias("rest"))
+        scored = scored.join(rest, F.col("_id") == F.col("_of"), "left")
+    log_sum = F.col("log_sum") + F.coalesce("rest", F.lit(0.0))
+    return scored.select("_row", "lang", *_FIELDS, F.when(F.col("n_scored") > 0, -log_sum / F.col("n_scored")).alias("log_perplexity"))
 
 
 def perplexity_bands(scored: DataFrame) -> DataFrame:
@@ -340,15 +355,9 @@ def quality_verdicts(documents: DataFrame, carry: Sequence[str] = ("doc_id",), t
     gets its own verdict, repeated ones too.  A carried column may not have the
     name of a new one.
     """
-    name = free_name(documents, "_scores")
-    scored = documents.withColumn(name, text_scores(documents, text_col, lang_col))
-    scored = pin(
-        scored.select(
-            F.struct(*(column(scored, c) for c in carry)).alias("_row"), column(scored, lang_col).cast("string").alias("lang"), f"{name}.*"
-        ).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))),
-        "quality",
-    )
-    # One row for each language that the model knows: bounded like the model itself.
+    repeats = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
+    scored = pin(text_scores(documents, carry, text_col, lang_col).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repeats), "quality")
+    # One row for each language.
     bands = F.broadcast(perplexity_bands(scored.where(~F.col("base_failed"))).withColumnRenamed("lang", "_l"))
     reach = BAND_WIDTH * F.sqrt(F.col("between") ** 2 + F.col("within") ** 2 / F.greatest("n_scored", F.lit(1)))
     perplexity = F.exp("log_perplexity")
