@@ -3,8 +3,9 @@
 The words of a clause become symbols: insult, threat, target, negation, report
 or other.  One transducer each rewrites and weighs them: a threat counts when it
 has a target, an insult more when it has one, and negated or reported ones count
-less.  Their composition reads a clause once and adds up what it finds, so a
-text is judged by matched clauses and not by single words.
+less.  Their composition reads a clause once and weighs what it finds.  A text is
+judged by its worst passage: one insult alone, a negated or a reported one isn't
+enough, an aimed one is, and so are several that stand close together.
 
 English words of each kind are given.  Further insults, as word stems of any
 language, are learned from labelled texts.
@@ -15,7 +16,7 @@ from __future__ import annotations
 import math
 import re
 import uuid
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import ahocorasick
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.common import column, free_name, once_per_worker, text_udf
 from tillbook.session import pin
 
-INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = "insult", "threat", "target", "negation", "report", "other"
+INSULT, MARKED, THREAT, TARGET, NEGATION, REPORT, OTHER = "insult", "marked", "threat", "target", "negation", "report", "other"
 #: Symbols that transducers write for a threat with a target and for anything that counts less.
 AIMED = "aimed"
 
@@ -50,6 +51,8 @@ STEM_LETTERS, LEAST_GAIN = range(3, 11), 14.0
 LEAST_SHARE, LEAST_DENSE_SHARE = 0.95, 0.65
 #: Some stems also begin harmless words; these count in texts that have one for so many characters.
 CHARS_PER_HIT, DENSE = 1000, "+"
+#: Characters of a passage, in which weights add up.
+PASSAGE = 1000
 #: From this score on a text is called toxic.
 THRESHOLD = 0.3
 
@@ -107,18 +110,19 @@ def _threats() -> Transducer:
 
 
 def _weights() -> Transducer:
-    """What each written symbol counts by itself."""
-    own = {INSULT: 1.0, AIMED: 1.2}
+    """What each written symbol counts by itself: ``marked`` words are those that
+    labelled texts show to be enough wherever they stand."""
+    own = {INSULT: 0.3, MARKED: 1.0, AIMED: 1.2}
     return Transducer(lambda state, symbol: (state, symbol, own.get(symbol, 0.0)))
 
 
 def clause_grammar() -> dict[object, dict[str, tuple[object, str, float]]]:
     """The composed transition table."""
     whole = (
-        _threats().then(_after(TARGET, {INSULT: 1.5})).then(_after(NEGATION, {INSULT: 0.4, AIMED: 0.3}))
-        .then(_after(REPORT, {INSULT: 0.5, AIMED: 0.5})).then(_weights())
+        _threats().then(_after(TARGET, {INSULT: 1.5, MARKED: 1.5})).then(_after(NEGATION, {INSULT: 0.4, MARKED: 0.2, AIMED: 0.25}))
+        .then(_after(REPORT, {INSULT: 0.5, MARKED: 0.2, AIMED: 0.25})).then(_weights())
     )
-    return whole.compiled((INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER))
+    return whole.compiled((INSULT, MARKED, THREAT, TARGET, NEGATION, REPORT, OTHER))
 
 
 class ClauseScorer:
@@ -138,9 +142,10 @@ class ClauseScorer:
             self.cues.add_word(cue, len(cue))
         self.cues.make_automaton()
         self.insult = re.compile("|".join(map(re.escape, self.stems)) or r"(?!)")
+        self.marked = re.compile("|".join(map(re.escape, certain)) or r"(?!)")
 
-    def clauses(self, text: str) -> Iterator[str]:
-        """Clauses in which a word begins with an insult stem or a threat."""
+    def clauses(self, text: str) -> Iterator[tuple[int, str]]:
+        """Start and text of clauses in which a word begins with an insult stem or a threat."""
         done = -1
         for last, length in self.cues.iter(text):
             at = last - length + 1
@@ -149,23 +154,32 @@ class ClauseScorer:
             begin = max((text.rfind(mark, max(done, 0), at) + 1 for mark in ".!?;:\n"), default=0)
             end = _CLAUSE_END.search(text, at)
             done = end.start() if end else len(text)
-            yield text[max(begin, 0) : done]
-
-    def weight(self, clause: str) -> float:
-        state, total = self.start, 0.0
-        for word in _TOKEN.findall(clause):
-            kind = INSULT if self.insult.match(word) else self.kinds.get(word, OTHER)
+            yield begin, text[begin:done]
+
+    def weights(self, clause: str) -> Iterator[tuple[int, float]]:
+        """Where words of the clause stand that weigh something, and their weights."""
+        state = self.start
+        for token in _TOKEN.finditer(clause):
+            word = token[0]
+            kind = MARKED if self.marked.match(word) else INSULT if self.insult.match(word) else self.kinds.get(word, OTHER)
             state, _, weight = self.table[state][kind]
-            total += weight
-        return total
+            if weight:
+                yield token.start(), weight
 
     def score(self, text: str) -> float:
-        """0 without a match; towards 1 as matched clauses add up."""
+        """0 without a match; towards 1 as the matches of one passage add up."""
         lowered = text.lower()
-        total = sum(map(self.weight, self.clauses(lowered)))
-        if total and self.counted and len(self.counted.findall(lowered)) * CHARS_PER_HIT < len(text):
+        passage: deque[tuple[int, float]] = deque()
+        most = 0.0
+        for begin, clause in self.clauses(lowered):
+            for at, weight in self.weights(clause):
+                passage.append((begin + at, weight))
+                while passage[0][0] <= begin + at - PASSAGE:
+                    passage.popleft()
+                most = max(most, sum(weight for _, weight in passage))
+        if most and self.counted and len(self.counted.findall(lowered)) * CHARS_PER_HIT < len(text):
             return self.certain.score(text)
-        return 1 - math.exp(-total)
+        return 1 - math.exp(-most)
 
 
 def _stems_of(text: str) -> set[str]:
@@ -225,7 +239,7 @@ def learn_stems(labelled: DataFrame, text_col: str = "text", toxic_col: str = "t
     learned: list[str] = []
     while True:
         toxic = Counter(stem for stems in unexplained for stem in stems)
-        best = max(toxic, key=lambda stem: (_gain(stem, toxic[stem], clean[stem], rate), len(stem), stem), default=None)
+        best = max(toxic, key=lambda stem: (_gain(stem, toxic[stem], clean[stem], rate), not stem.endswith(DENSE), len(stem), stem), default=None)
         if best is None or _gain(best, toxic[best], clean[best], rate) < LEAST_GAIN:
             return learned
         learned.append(best)
