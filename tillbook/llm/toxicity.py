@@ -49,7 +49,8 @@ SAMPLE_ROWS = 6000
 STEM_LETTERS, LEAST_GAIN = range(3, 11), 14.0
 #: Share of a stem's texts that must be toxic, for stems that count wherever they stand and for dense ones.
 LEAST_SHARE, LEAST_DENSE_SHARE = 0.95, 0.65
-#: Some stems also begin harmless words; these count in texts that have one for so many characters.
+#: Some stems also begin harmless words; labelled texts teach these when they have one for so many characters, and
+#: then they weigh as much as a given insult: one alone isn't enough, several in a passage are.
 CHARS_PER_HIT, DENSE = 1000, "+"
 #: Characters of a passage, in which weights add up.
 PASSAGE = 1000
@@ -132,8 +133,6 @@ class ClauseScorer:
         dense = [stem.removesuffix(DENSE) for stem in learned if stem.endswith(DENSE)]
         certain = [stem for stem in learned if not stem.endswith(DENSE)]
         self.stems = sorted({*INSULTS, *certain, *dense})
-        self.certain = ClauseScorer(certain) if dense else self
-        self.counted = re.compile(r"(?<![^\W\d_])(?:" + "|".join(map(re.escape, self.stems)) + ")") if dense else None
         self.kinds = {word: kind for kind, words in WORDS.items() for word in words}
         self.table = clause_grammar()
         self.start = next(iter(self.table))
@@ -168,17 +167,14 @@ class ClauseScorer:
 
     def score(self, text: str) -> float:
         """0 without a match; towards 1 as the matches of one passage add up."""
-        lowered = text.lower()
         passage: deque[tuple[int, float]] = deque()
         most = 0.0
-        for begin, clause in self.clauses(lowered):
+        for begin, clause in self.clauses(text.lower()):
             for at, weight in self.weights(clause):
                 passage.append((begin + at, weight))
                 while passage[0][0] <= begin + at - PASSAGE:
                     passage.popleft()
                 most = max(most, sum(weight for _, weight in passage))
-        if most and self.counted and len(self.counted.findall(lowered)) * CHARS_PER_HIT < len(text):
-            return self.certain.score(text)
         return 1 - math.exp(-most)
 
 
