@@ -132,3 +132,13 @@ def test_captures_meet_the_entries_of_their_time(spark):
                 if past and min(added for at, added in past if at == max(past)[0]):
                     expected.add((name, rule))
         assert row["lists"] == sorted({n for n, _ in expected}) and row["rules"] == sorted({r for _, r in expected}) and row["blocked"] == bool(expected)
+
+
+def test_rules_of_any_depth_match(spark):
+    url = "http://h.g.f.e.d.c.b.example/One/two/three/four/five?q"
+    day = datetime(2025, 1, 1)
+    rules = ["h.g.f.e.d.c.b.example/one/two/three/four/five", "g.f.e.d.c.b.example", "b.example/one/two/three/four", "b.example/one/two/three/four/six"]
+    entries = spark.createDataFrame([("adverts", rule, day, "add") for rule in rules], "list_name string, rule string, listed_at timestamp_ntz, action string")
+    captures = spark.createDataFrame([(1, url, day)], "page_id long, url string, fetched_at timestamp_ntz")
+    assert url_lists.judge_captures(captures, entries).first()["rules"] == sorted(rules[:3])
+    assert not url_lists.judge_captures(captures, entries.limit(0)).first()["blocked"]

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.common import column
 
-#: Rules name a host with at most so many labels from its end, and a path with at most so many segments from its start.
-MAX_LABELS, MAX_SEGMENTS = 6, 3
-
 
 def url_parts(url: Column) -> tuple[Column, Column]:
     """Lower-case host without port or user, and path segments, of an absolute URL."""
@@ -25,23 +22,36 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.rtrim(F.lower(host), F.lit(".")), F.filter(F.split(path, "/"), lambda part: part != "")
 
 
-def rule_keys(url: Column) -> Column:
+def rule_keys(url: Column, most_labels: Column, most_segments: Column) -> Column:
     """Every rule that could match a URL: its host, the domains above it (a rule
-    for a domain covers its subdomains), and each with the first path segments."""
-    host, segments = url_parts(url)
+    for a domain covers its subdomains), and each with the first path segments,
+    in lower case like the rules.  No rule has more labels or segments than given."""
+    host, segments = url_parts(F.lower(url))
     labels = F.split(host, r"\.")
     domains = F.transform(
-        F.sequence(F.lit(1), F.least(F.size(labels), F.lit(MAX_LABELS))),
+        F.sequence(F.lit(1), F.least(F.size(labels), most_labels)),
         lambda n: F.array_join(F.slice(labels, F.size(labels) - n + 1, n), "."),
     )
     paths = F.transform(
-        F.sequence(F.lit(0), F.least(F.size(segments), F.lit(MAX_SEGMENTS))),
+        F.sequence(F.lit(0), F.least(F.size(segments), most_segments)),
         lambda n: F.when(n == 0, F.lit("")).otherwise(F.concat(F.lit("/"), F.array_join(F.slice(segments, 1, F.greatest(n, F.lit(1))), "/"))),
     )
-    keys = F.flatten(F.transform(F.array_distinct(F.array_append(domains, host)), lambda d: F.transform(paths, lambda p: F.concat(d, p))))
+    keys = F.flatten(F.transform(domains, lambda d: F.transform(paths, lambda p: F.concat(d, p))))
     return F.when(host != "", keys).otherwise(F.array().cast("array<string>"))
 
 
+def _clean_rule() -> Column:
+    return F.rtrim(F.lower(F.trim("rule")), F.lit("/"))
+
+
+def deepest_rule(entries: DataFrame) -> DataFrame:
+    """One row: the most host labels and the most path segments that a rule has."""
+    parts = F.split(_clean_rule(), "/")
+    return entries.agg(
+        F.coalesce(F.max(F.size(F.split(parts[0], r"\."))), F.lit(1)).alias("most_labels"), F.coalesce(F.max(F.size(parts) - 1), F.lit(0)).alias("most_segments")
+    ).select(F.greatest("most_labels", F.lit(1)).alias("most_labels"), F.greatest("most_segments", F.lit(0)).alias("most_segments"))
+
+
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """``list_name``, ``rule``, ``active_from`` and ``active_to`` (null: still active)
     from dated entries of ``list_name``, ``rule``, ``listed_at`` and ``action``
@@ -54,7 +64,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """
     # One row for each rule and moment, so a rule listed again and again stays small.
     clean = (
-        entries.select("list_name", F.rtrim(F.lower(F.trim("rule")), F.lit("/")).alias("rule"), "listed_at", (F.lower("action") == "add").alias("active"), F.lower("action").alias("_a"))
+        entries.select("list_name", _clean_rule().alias("rule"), "listed_at", (F.lower("action") == "add").alias("active"), F.lower("action").alias("_a"))
         .where(F.col("_a").isin("add", "remove") & (F.col("rule") != "")).dropna(subset=["list_name", "rule", "listed_at"])
         .groupBy("list_name", "rule", "listed_at").agg(F.min("active").alias("active"))
     )
@@ -79,7 +89,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page_
         captures.select(column(captures, id_col).alias("id"), column(captures, url_col).alias("url"), column(captures, fetched_col).alias("fetched_at"))
         .groupBy(*own).agg(F.count(F.lit(1)).alias("n"))
     )
-    keyed = distinct.select(*own, "n", F.explode_outer(rule_keys(F.col("url"))).alias("key"))
+    keys = rule_keys(F.col("url"), F.col("most_labels"), F.col("most_segments"))
+    keyed = distinct.crossJoin(F.broadcast(deepest_rule(entries))).select(*own, "n", F.explode_outer(keys).alias("key"))
     intervals = validity_intervals(entries)
     active = (F.col("key") == F.col("rule")) & (F.col("fetched_at") >= F.col("active_from")) & (
         F.col("active_to").isNull() | (F.col("fetched_at") < F.col("active_to"))
