@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("stores", "cashiers", "tickets", "ticket_lines", "commands", "outcomes")
+TABLES = ("stores", "cashiers", "tickets", "ticket_lines", "commands", "outcomes", "delivered_lines")
 
 
 def data_dir() -> str:

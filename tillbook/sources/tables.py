@@ -77,6 +77,16 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("finished_at", T.TimestampNTZType()),
         ]
     ),
+    "delivered_lines": T.StructType(
+        [
+            T.StructField("device_id", T.StringType()),
+            T.StructField("business_date", T.DateType()),
+            T.StructField("ticket_id", T.LongType()),
+            T.StructField("article_id", T.LongType()),
+            T.StructField("quantite", T.DecimalType(12, 3)),
+            T.StructField("total_ttc", T.DecimalType(20, 2)),
+        ]
+    ),
 }
 
 
@@ -110,6 +120,6 @@ class Tables:
 
 def load_tables(spark: SparkSession, base: str) -> Tables:
     """Open a snapshot folder holding stores, cashiers, tickets, ticket_lines,
-    commands and outcomes."""
+    commands, outcomes and delivered_lines."""
     ship_library(spark)
     return Tables(spark, base)
