@@ -32,7 +32,7 @@ def test_components(spark):
     assert all(got.get(n, n) == low for n, low in expected.items())
 
 
-@pytest.mark.parametrize(("block", "words", "percent"), [(1000, 3, 90), (7, 5, 80)])
+@pytest.mark.parametrize(("block", "words", "percent"), [(1000, 3, 90), (7, 5, 80), (7, 2, 50)])
 def test_similar_documents_equal_brute_force(spark, monkeypatch, block, words, percent):
     monkeypatch.setattr(shingle_join, "BLOCK", block)
     draw = random.Random(2)
@@ -45,6 +45,8 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch, block, words, p
             for _ in range(draw.randint(0, max(1, len(base) // 25))):
                 copy[draw.randrange(len(copy))] = draw.choice(vocabulary)
             texts.append(" ".join(copy))
+    words_of_all = " ".join(draw.choices(vocabulary, k=300)).split()
+    texts += [" ".join(words_of_all[:k]) for k in (90, 160, 300)]  # one part of the other
     rows = [(i, t, "x") for i, t in enumerate(texts)]
     sets = {i: ({tuple(w[k : k + words]) for k in range(max(1, len(w) - words + 1))} if (w := (t or "").lower().split()) else set()) for i, t, _ in rows}
     links = [(a, b) for a in sets for b in range(a) if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]

@@ -9,9 +9,8 @@ indexed.  How many segments get neighbours is decided by cost.  There are a few
 segments more than that needs, so every set may leave out its smallest ones, in
 which sets would agree by chance.
 
-Most signatures occur once.  So tasks first exchange only short, sorted and
-compressed fingerprints of them, and signatures whose fingerprint repeats are
-made again from the texts.
+Most signatures occur once.  So tasks exchange them in shortened form, sorted
+and compressed, a few bytes each, and only those that repeat become rows.
 
 Sets that agree somewhere are candidates.  Each group of candidates is compared
 with its best connected member; the few that aren't similar to that one are
@@ -22,6 +21,7 @@ in one component, and no group's pairs are all written out.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -38,10 +38,12 @@ from tillbook.session import pin
 BAND_RATIO = 1.4
 #: Sets that a block compares with as many others.
 BLOCK = 1000
-#: Shared signatures, or candidates' ids, that are sent to all tasks at most: rows of one or two longs.
+#: Ids of texts to read again that are sent to all tasks at most; beyond that both meet in a shuffle.
 MOST_BROADCAST = 2_000_000
 #: Signatures that a task sorts and packs at once, and that one bucket holds about.
 PACKED, BUCKET = 1 << 22, 1 << 20
+#: Bits by which shortened signatures outnumber the texts' words, so that few agree by chance.
+SPARE_BITS = 16
 
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
@@ -121,8 +123,9 @@ class Partition:
         mixed = _mix(shingles)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed)])
         out = []
-        # The larger of two sets decides on the band, so sets near its end also enter the next one.
-        for b in (band, band + 1) if size >= self.similarity * self.starts[band + 1] else (band,):
+        # The larger of two sets decides on the band, so sets also enter those of larger similar sets.
+        last = int(np.searchsorted(self.edges, size / self.similarity * (1 + 1e-9), side="right")) - 1
+        for b in range(band, last + 1):
             segments, loose, left_out = self.plans[b]
             if self.differences(self.starts[b + 1] - 1) < 1:
                 continue  # sets so small are only similar when they are equal
@@ -212,74 +215,100 @@ def _most_different(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarr
     return np.floor((1 - similarity) / (1 + similarity) * (a + b) + 1e-6)
 
 
-def _signed_sets(batches: Iterator[pa.RecordBatch], partition: Partition, words: int) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-    """Ids and signatures of the sets of each batch of texts; a task tells equal sets once."""
-    seen: set[int] = set()
-    for batch in batches:
-        fresh = {}
-        for text in batch.column(0):
-            shingles = shingle_set(text.as_py(), words)
-            if len(shingles) and (known := set_id(shingles)) not in seen:
-                seen.add(known)
-                fresh[known] = partition.signatures(shingles)
-        yield list(fresh), list(fresh.values())
+def _pressed(values: np.ndarray) -> bytes:
+    """Small or slowly changing whole numbers, in one to five bytes each."""
+    return pa.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpressed(data: pa.Scalar, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data.as_buffer(), 8 * n, "zstd"), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel().astype(np.int64)
 
 
 def _identified(rows: DataFrame, partition: Partition, words: int, bits: int) -> DataFrame:
     """``id``, ``n`` and ``set`` of every text and, in rows with a ``bucket``, the
-    first ``bits`` bits of the signatures.  Sorted numbers are stored as their
-    differences, which takes two or three bytes for each."""
+    first ``bits`` bits of the signatures with their owners.
+
+    A task tells equal sets once: the first text of each also has the set's
+    ``sketch`` and the ``pack`` and ``place`` that owners refer to.
+    """
     low_bits = _low_bits(bits)
+    schema = "id long, n long, set long, sketch binary, pack long, place long, bucket long, steps binary, owners binary"
+    names = [part.split()[0] for part in schema.split(", ")]
+    types = [pa.binary() if part.endswith("binary") else pa.int64() for part in schema.split(", ")]
+
+    def batch_of(size: int, **columns) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(columns[name], t) if name in columns else pa.nulls(size, t) for name, t in zip(names, types)], names)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         waiting: list[np.ndarray] = []
+        number = uuid.uuid4().int >> 65
 
         def pack() -> pa.RecordBatch:
-            prints = np.sort(np.concatenate([np.zeros(0, np.uint64), *waiting]) >> np.uint64(64 - bits)).astype(np.int64)
+            prints = (np.concatenate([np.zeros(0, np.uint64), *waiting]) >> np.uint64(64 - bits)).astype(np.int64)
+            owners = np.repeat(np.arange(len(waiting)), [len(signatures) for signatures in waiting])
             waiting.clear()
-            prints = prints[np.concatenate([[True, True], prints[2:] != prints[:-2]])[: len(prints)]]  # twice tells as much as more often
+            order = np.argsort(prints, kind="stable")
+            prints, owners = prints[order], owners[order]
             buckets, starts = np.unique(prints >> low_bits, return_index=True)
-            parts = [np.diff(part, prepend=bucket << low_bits).astype("<u4") for bucket, part in zip(buckets, np.split(prints, starts[1:]))]
-            planes = [pa.compress(part.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True) for part in parts] if len(prints) else []
-            none, counts = pa.nulls(len(planes), pa.int64()), pa.array([len(p) for p in parts][: len(planes)], pa.int64())
-            return pa.record_batch([none, counts, none, pa.array(buckets, pa.int64()), pa.array(planes, pa.binary())], names)
+            parts = list(zip(buckets.tolist(), np.split(prints, starts[1:]), np.split(owners, starts[1:]))) if len(buckets) else []
+            return batch_of(
+                len(parts), n=[len(part) for _, part, _ in parts], pack=[number] * len(parts), bucket=buckets,
+                steps=[_pressed(np.diff(part, prepend=bucket << low_bits)) for bucket, part, _ in parts],
+                owners=[_pressed(part) for _, _, part in parts],
+            )
 
         for batch in batches:
             sets = [shingle_set(text.as_py() or "", words) for text in batch.column(1)]
             ids = [set_id(s) if len(s) else None for s in sets]
+            places, sketches = [], []
             for known, shingles in zip(ids, sets, strict=True):
-                if known is not None and known not in seen:
+                fresh = known is not None and known not in seen
+                places.append(len(waiting) if fresh else None)
+                sketches.append(sketch(shingles) if fresh else None)
+                if fresh:
                     seen.add(known)
                     waiting.append(partition.signatures(shingles))
-            sizes = pa.array([len(s) for s in sets], pa.int64())
-            yield pa.record_batch([batch.column(0), sizes, pa.array(ids, pa.int64()), pa.nulls(len(ids), pa.int64()), pa.nulls(len(ids), pa.binary())], names)
+            yield batch_of(len(ids), id=batch.column(0), n=[len(s) for s in sets], set=ids, sketch=sketches, pack=[None if place is None else number for place in places], place=places)
             if sum(map(len, waiting)) >= PACKED:
                 yield pack()
+                number = uuid.uuid4().int >> 65
         yield pack()
 
-    names = ["id", "n", "set", "bucket", "steps"]
-    return rows.mapInArrow(packed, "id long, n long, set long, bucket long, steps binary")
+    return rows.mapInArrow(packed, schema)
 
 
 def _low_bits(bits: int) -> int:
-    """Bits of a fingerprint that don't tell its bucket."""
-    return min(bits - 4, 8 + BUCKET.bit_length() - 1)
+    """Bits of a shortened signature that don't tell its bucket."""
+    return min(bits - 4, SPARE_BITS + BUCKET.bit_length() - 1)
 
 
 def _repeated(packed: DataFrame, bits: int) -> DataFrame:
-    """``fingerprint``: those that more than one set may have."""
+    """``signature``, ``pack`` and ``place`` of the owners of signatures that
+    repeat; of those with the same owners in a bucket, one is enough."""
     low_bits = _low_bits(bits)
 
     def repeated(table: pa.Table) -> pa.Table:
-        start, found = table["bucket"][0].as_py() << low_bits, []
-        for n, steps in zip(table["n"].to_pylist(), table["steps"]):
-            planes = np.frombuffer(pa.decompress(steps.as_buffer(), 4 * n, "zstd"), np.uint8).reshape(4, n)
-            found.append(start + np.cumsum(np.ascontiguousarray(planes.T).view("<u4").ravel(), dtype=np.int64))
-        prints = np.sort(np.concatenate(found))
-        return pa.table({"fingerprint": pa.array(np.unique(prints[1:][prints[1:] == prints[:-1]]), pa.int64())})
+        start, counts = table["bucket"][0].as_py() << low_bits, table["n"].to_pylist()
+        prints = np.concatenate([start + np.cumsum(_unpressed(steps, n)) for n, steps in zip(counts, table["steps"])])
+        owners = np.concatenate([_unpressed(own, n) + (row << 32) for row, (n, own) in enumerate(zip(counts, table["owners"]))])
+        for chosen in (lambda sizes, _: sizes > 1, _first_of_equal):
+            order = np.argsort(prints, kind="stable")
+            prints, owners = prints[order], owners[order]
+            starts = np.flatnonzero(np.diff(prints, prepend=-1))
+            sizes = np.diff(starts, append=len(prints))
+            kept = np.repeat(chosen(sizes, np.add.reduceat(_mix(owners.astype(np.uint64) + _A), starts) if len(starts) else sizes), sizes)
+            prints, owners = prints[kept], owners[kept]
+        return pa.table({"signature": prints, "pack": table["pack"].to_numpy()[owners >> 32], "place": owners & 0xFFFFFFFF})
+
+    return packed.groupBy("bucket").applyInArrow(repeated, "signature long, pack long, place long")
+
 
-    return packed.groupBy("bucket").applyInArrow(repeated, "fingerprint long")
+def _first_of_equal(sizes: np.ndarray, who: np.ndarray) -> np.ndarray:
+    chosen = np.zeros(len(sizes), bool)
+    chosen[np.unique(who, return_index=True)[1]] = True
+    return chosen
 
 
 def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.9, words: int = 3) -> DataFrame:
@@ -295,19 +324,12 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     lengths = rows.groupBy(F.length(F.bin(size.cast("long"))).alias("bits")).agg(F.count(F.lit(1)).alias("texts"), F.sum(size).alias("words")).collect()  # at most 64 rows
     partition = Partition(similarity, {row["bits"]: row["texts"] for row in lengths if row["bits"]})
 
-    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for known, signatures in _signed_sets(batches, partition, words):
-            yield pa.record_batch([pa.array(known, pa.int64()), _lists(signatures)], ["set", "signatures"])
-
-    texts = rows.select("text").where("text is not null")
-    bits = 40 if not lengths else min(60, 8 + math.ceil(math.log2(2 + 2 * sum(row["words"] or 0 for row in lengths))))
+    bits = 40 if not lengths else min(60, SPARE_BITS + math.ceil(math.log2(2 + 2 * sum(row["words"] or 0 for row in lengths))))
     identified = pin(_identified(rows, partition, words, bits), "identified")
-    base = identified.where("bucket is null").select("id", "n", "set")
-    shared = pin(_repeated(identified.where("bucket is not null").select("bucket", "n", "steps"), bits), "shared")
-    few = shared.count() <= MOST_BROADCAST
-    spread = texts.mapInArrow(signed, "set long, signatures array<long>").select("set", F.explode("signatures").alias("signature"))
-    spread = spread.withColumn("fingerprint", F.shiftrightunsigned("signature", 64 - bits)).join(F.broadcast(shared) if few else shared, "fingerprint")
-    found = pin(spread.select("set", "signature").distinct(), "found")
+    base = identified.where("bucket is null").select("id", "n", "set", "sketch")
+    shared = _repeated(identified.where("bucket is not null").select("bucket", "n", "pack", "steps", "owners"), bits)
+    owners = identified.where("place is not null").select("pack", "place", "set")
+    found = pin(shared.join(owners, ["pack", "place"]).select("set", "signature").distinct(), "found")
     # Of signatures that the same sets share, one is enough.
     same = found.groupBy("signature").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("set")).alias("who")).where("n > 1")
     members = pin(found.join(same.groupBy("n", "who").agg(F.min("signature").alias("signature")).select("signature"), "signature"), "candidates")
@@ -318,30 +340,22 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     pairs = pin(members.join(centres, "signature").where("set != centre").select("set", "centre").distinct(), "pairs")
 
     wanted = pairs.select("set").union(pairs.select("centre")).distinct()
-    first = pin(base.join(wanted, "set", "left_semi").groupBy("set").agg(F.min("id").alias("id"), F.min("n").alias("n")), "first")
-
-    def taken(form: Callable[[np.ndarray], object], kind: pa.DataType) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                made = [(known, form(s)) for known, text in zip(batch.column(0).to_pylist(), batch.column(1)) if len(s := shingle_set(text.as_py() or "", words)) and set_id(s) == known]
-                yield pa.record_batch([pa.array([known for known, _ in made], pa.int64()), pa.array([x for _, x in made], kind)], ["set", "data"])
-
-        return run
+    first = pin(base.join(wanted, "set", "left_semi").groupBy("set").agg(F.min("id").alias("id"), F.min("n").alias("n"), F.max("sketch").alias("sketch")), "first")
 
-    def read_again(ids: DataFrame, form: Callable[[np.ndarray], object], kind: pa.DataType, schema: str) -> DataFrame:
-        """What ``form`` makes of the sets of ``ids``, from the texts; a short list
-        of ids goes to the texts, beyond that both meet in a shuffle."""
-        ids = pin(ids.select("set", "id"), "ids")
-        chosen = rows.join(F.broadcast(ids) if ids.count() <= MOST_BROADCAST else ids, "id").select("set", "text")
-        out = pin(chosen.mapInArrow(taken(form, kind), f"set long, data {schema}"), schema[:5])
-        return out if out.count() <= ids.count() else pin(out.dropDuplicates(["set"]), schema[:5])  # rows that repeat an id
+    def taken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = [(known, s) for known, text in zip(batch.column(0).to_pylist(), batch.column(1)) if len(s := shingle_set(text.as_py() or "", words)) and set_id(s) == known]
+            yield pa.record_batch([pa.array([known for known, _ in made], pa.int64()), _lists([s for _, s in made])], ["set", "shingles"])
 
     def shingles_of(wanted: DataFrame) -> DataFrame:
-        ids = first.join(wanted.distinct(), "set", "left_semi")
-        return read_again(ids, lambda s: s.view(np.int64), pa.list_(pa.int64()), "array<long>").withColumnRenamed("data", "shingles")
+        """Shingles of sets, from the texts; a short list of ids goes to the
+        texts, beyond that both meet in a shuffle."""
+        ids = pin(first.join(wanted.distinct(), "set", "left_semi").select("set", "id"), "ids")
+        chosen = rows.join(F.broadcast(ids) if ids.count() <= MOST_BROADCAST else ids, "id").select("set", "text")
+        out = pin(chosen.mapInArrow(taken, "set long, shingles array<long>"), "shingles")
+        return out if out.count() <= ids.count() else pin(out.dropDuplicates(["set"]), "shingles")  # rows that repeat an id
 
-    sketches = first.select("set", "n").join(read_again(first, sketch, pa.binary(), "binary"), "set").withColumnRenamed("data", "sketch")
-    sketches = pin(sketches, "sketches")
+    sketches = first.select("set", "n", "sketch")
 
     @F.arrow_udf("boolean")
     def possible(left: pa.Array, left_n: pa.Array, right: pa.Array, right_n: pa.Array) -> pa.Array:
