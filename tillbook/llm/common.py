@@ -79,3 +79,8 @@ def once_per_worker(key: str, make: Callable[[], object]) -> object:
         _made.clear()
         _made[key] = make()
     return _made[key]
+
+
+def forget_earlier_jobs() -> None:
+    """Frees what earlier jobs have kept in this worker process."""
+    _made.clear()

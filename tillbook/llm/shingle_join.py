@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.common import column, free_name, lower_ascii
+from tillbook.llm.common import column, forget_earlier_jobs, free_name, lower_ascii
 from tillbook.llm.components import components
 from tillbook.session import pin
 
@@ -41,7 +41,7 @@ BLOCK = 1000
 #: Ids of texts to read again that are sent to all tasks at most; beyond that both meet in a shuffle.
 MOST_BROADCAST = 2_000_000
 #: Signatures that a task sorts and packs at once, and that one bucket holds about.
-PACKED, BUCKET = 1 << 22, 1 << 20
+PACKED, BUCKET = 1 << 20, 1 << 20
 #: Bits by which shortened signatures outnumber the texts' words, so that few agree by chance.
 SPARE_BITS = 16
 
@@ -241,11 +241,13 @@ def _identified(rows: DataFrame, partition: Partition, words: int, bits: int) ->
         return pa.record_batch([pa.array(columns[name], t) if name in columns else pa.nulls(size, t) for name, t in zip(names, types)], names)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_earlier_jobs()
         seen: set[int] = set()
         waiting: list[np.ndarray] = []
         number = uuid.uuid4().int >> 65
 
         def pack() -> pa.RecordBatch:
+            nonlocal number
             prints = (np.concatenate([np.zeros(0, np.uint64), *waiting]) >> np.uint64(64 - bits)).astype(np.int64)
             owners = np.repeat(np.arange(len(waiting)), [len(signatures) for signatures in waiting])
             waiting.clear()
@@ -253,27 +255,30 @@ def _identified(rows: DataFrame, partition: Partition, words: int, bits: int) ->
             prints, owners = prints[order], owners[order]
             buckets, starts = np.unique(prints >> low_bits, return_index=True)
             parts = list(zip(buckets.tolist(), np.split(prints, starts[1:]), np.split(owners, starts[1:]))) if len(buckets) else []
+            own, number = number, uuid.uuid4().int >> 65
             return batch_of(
-                len(parts), n=[len(part) for _, part, _ in parts], pack=[number] * len(parts), bucket=buckets,
+                len(parts), n=[len(part) for _, part, _ in parts], pack=[own] * len(parts), bucket=buckets,
                 steps=[_pressed(np.diff(part, prepend=bucket << low_bits)) for bucket, part, _ in parts],
                 owners=[_pressed(part) for _, _, part in parts],
             )
 
         for batch in batches:
-            sets = [shingle_set(text.as_py() or "", words) for text in batch.column(1)]
-            ids = [set_id(s) if len(s) else None for s in sets]
-            places, sketches = [], []
-            for known, shingles in zip(ids, sets, strict=True):
-                fresh = known is not None and known not in seen
-                places.append(len(waiting) if fresh else None)
-                sketches.append(sketch(shingles) if fresh else None)
-                if fresh:
-                    seen.add(known)
-                    waiting.append(partition.signatures(shingles))
-            yield batch_of(len(ids), id=batch.column(0), n=[len(s) for s in sets], set=ids, sketch=sketches, pack=[None if place is None else number for place in places], place=places)
-            if sum(map(len, waiting)) >= PACKED:
-                yield pack()
-                number = uuid.uuid4().int >> 65
+            texts: list[tuple] = []
+            size = sum(map(len, waiting))
+            for text in batch.column(1):
+                shingles = shingle_set(text.as_py() or "", words)
+                known = set_id(shingles) if len(shingles) else None
+                if known is None or known in seen:
+                    texts.append((len(shingles), known, None, None, None))
+                    continue
+                seen.add(known)
+                texts.append((len(shingles), known, sketch(shingles), number, len(waiting)))
+                waiting.append(partition.signatures(shingles))
+                size += len(waiting[-1])
+                if size >= PACKED:
+                    yield pack()
+                    size = 0
+            yield batch_of(len(texts), id=batch.column(0), **dict(zip(("n", "set", "sketch", "pack", "place"), zip(*texts))))
         yield pack()
 
     return rows.mapInArrow(packed, schema)
