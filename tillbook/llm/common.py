@@ -84,3 +84,4 @@ def once_per_worker(key: str, make: Callable[[], object]) -> object:
 def forget_earlier_jobs() -> None:
     """Frees what earlier jobs have kept in this worker process."""
     _made.clear()
+    pa.default_memory_pool().release_unused()

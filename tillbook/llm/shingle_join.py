@@ -348,7 +348,8 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     first = pin(base.join(wanted, "set", "left_semi").groupBy("set").agg(F.min("id").alias("id"), F.min("n").alias("n"), F.max("sketch").alias("sketch")), "first")
 
     def taken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        forget_earlier_jobs()
+        for batch in (whole.slice(start, 500) for whole in batches for start in range(0, whole.num_rows, 500)):
             made = [(known, s) for known, text in zip(batch.column(0).to_pylist(), batch.column(1)) if len(s := shingle_set(text.as_py() or "", words)) and set_id(s) == known]
             yield pa.record_batch([pa.array([known for known, _ in made], pa.int64()), _lists([s for _, s in made])], ["set", "shingles"])
 
@@ -367,14 +368,8 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         most = _most_different(left_n.to_numpy(), right_n.to_numpy(), similarity)
         return pa.array([_different(a.as_py(), b.as_py()) <= m for a, b, m in zip(left, right, most, strict=True)], pa.bool_())
 
-    @F.arrow_udf("boolean")
-    def linked(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for a, b in zip(left, right, strict=True):
-            a, b = a.values.to_numpy(), b.values.to_numpy()
-            common = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(bool(_similar(common, len(a), len(b), similarity)))
-        return pa.array(out, pa.bool_())
+    common, percent = F.size(F.array_intersect("shingles", "_shingles")), round(similarity * 10_000)
+    linked = 10_000 * common.cast("long") >= percent * (F.size("shingles") + F.size("_shingles") - common)
 
     def centres_of(frame: DataFrame) -> DataFrame:
         return frame.toDF("centre", *(f"_{c}" for c in frame.columns[1:]))
@@ -384,7 +379,7 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     near = pin(sketched.select("set", "centre", possible("sketch", "n", "_sketch", "_n").alias("near")), "near")
     close = near.where("near").select("set", "centre")
     sets = shingles_of(close.select("set").union(close.select("centre")))
-    compared = close.join(sets, "set").join(centres_of(sets), "centre").select("set", "centre", linked("shingles", "_shingles").alias("linked"))
+    compared = close.join(sets, "set").join(centres_of(sets), "centre").select("set", "centre", linked.alias("linked"))
     compared = pin(compared.unionByName(near.where("not near").select("set", "centre", F.lit(False).alias("linked"))), "compared")
     links = compared.where("linked").select(F.col("set").alias("a"), F.col("centre").alias("b"))
     links = links.unionByName(_rest(compared, sketches, shingles_of, similarity))
