@@ -11,11 +11,11 @@ import os
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck_rows
-from tillbook.plans import accounting, catch_up, delivery, exports, line_steps, reports
+from tillbook.plans import accounting, baskets, catch_up, delivery, exports, line_steps, reports
 from tillbook.streaming import commands as stream_commands
 from tillbook.streaming import sales as stream_sales
 
-MODULES = (accounting, catch_up, delivery, exports, line_steps, reports)
+MODULES = (accounting, baskets, catch_up, delivery, exports, line_steps, reports)
 
 
 def _pairs():

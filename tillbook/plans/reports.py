@@ -728,7 +728,7 @@ def ticket_change_capture(
     seven days before the latest change), for incremental re-export."""
     tk = load_tables(spark, base).tickets
     if until is None:
-        until = tk.agg(F.max("date_update")).first()[0]
+        until = tk.agg(F.max("date_update")).first()[0] or datetime.min + timedelta(days=7)  # no ticket has changed
     if since is None:
         since = as_datetime(until) - timedelta(days=7)
     return changed_store_days(tk, since, until)
