@@ -91,6 +91,12 @@ def test_vector_groups_find_links(spark):
     assert vector_groups.vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_vectors_of_extreme_lengths(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1e-200, 1e-200]), (2, [1e200, 0.0]), (3, [1e200, 1e190]), (4, [5e-324, 5e-324])]
+    got = vector_groups.vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == {0: (2, 0), 1: (1, 1), 2: (2, 0), 3: (2, 0), 4: (1, 1)}
+
+
 def test_mix_meets_its_targets(spark):
     draw = random.Random(5)
     rows = [(i, "w " * draw.choice([0, 3, 50, 400]), draw.choice(["a", "a", "a", "b", "c", "é", None]), "x") for i in range(600)] + [(600, None, "a", "x")]

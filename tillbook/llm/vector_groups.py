@@ -30,6 +30,13 @@ BLOCK = 2000
 OVERLAP = 0.5
 
 
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """The vectors with their largest component between a half and one, so that no
+    square overflows or vanishes.  Powers of two keep every digit."""
+    _, exponents = np.frexp(np.abs(vectors).max(axis=1, initial=0))
+    return np.ldexp(vectors, -exponents[:, None])
+
+
 def _leaves(distinct: DataFrame, count: int, dimensions: int, margin: float, leaf_size: int, trees: int, seed: int) -> DataFrame:
     """``id`` and ``leaf`` for every leaf of every tree that a vector falls in."""
     depth = max(0, math.ceil(math.log2(max(1, count / leaf_size)))) + 4
@@ -39,7 +46,7 @@ def _leaves(distinct: DataFrame, count: int, dimensions: int, margin: float, lea
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch.num_rows
-            vectors = batch.column(1).flatten().to_numpy().reshape(n, dimensions).astype(np.float64)
+            vectors = _scaled(batch.column(1).flatten().to_numpy().reshape(n, dimensions).astype(np.float64))
             vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
             places = pa.array((vectors @ directions.T).ravel())
             lists = pa.ListArray.from_arrays(pa.array(np.arange(n * trees + 1, dtype=np.int32) * depth), places)
@@ -72,7 +79,7 @@ def _compare(similarity: float):
     def compare(table: pa.Table) -> pa.Table:
         ids, copies, part = (table[name].to_numpy() for name in ("id", "copies", "part"))
         leaf, n = table["leaf"][0].as_py(), len(ids)
-        vectors = table["vector"].combine_chunks().flatten().to_numpy().reshape(n, -1).astype(np.float64)
+        vectors = _scaled(table["vector"].combine_chunks().flatten().to_numpy().reshape(n, -1).astype(np.float64))
         norms = np.linalg.norm(vectors, axis=1)
         near = (vectors @ vectors.T) / (norms[:, None] * norms[None, :]) >= similarity
         np.fill_diagonal(near, False)

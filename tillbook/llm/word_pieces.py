@@ -90,6 +90,14 @@ def load_pieces(path: str) -> tuple[list[str], list[str]]:
     return begin, within
 
 
+def word_starts(beginnings: Iterable[str], continuations: Iterable[str]) -> set[str]:
+    """All pieces that a word may start with: beginnings, and continuations for
+    words that no beginning fits.  A continuation behind a beginning is left out,
+    so that the longest match never prefers it to that beginning."""
+    starts = set(beginnings)
+    return starts | {piece for piece in continuations if not any(piece[:n] in starts for n in range(1, len(piece) + 1))}
+
+
 def piece_counts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", model_path: str | None = None) -> DataFrame:
     """``id_col``, ``n_words``, ``n_pieces`` and ``n_unknown`` for each row.
 
@@ -101,7 +109,7 @@ def piece_counts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     spark: SparkSession = documents.sparkSession
     begin, within = load_pieces(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     key = uuid.uuid4().hex
-    shared = spark.sparkContext.broadcast((sorted({*begin, *within}), sorted(within)))
+    shared = spark.sparkContext.broadcast((sorted(word_starts(begin, within)), sorted(within)))
 
     def build():
         counter = once_per_worker(key, lambda: LongestMatchCounter(*shared.value))
