@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import types as T
 
-from tillbook.operators.numbering import number_rows, running_max_before
+from tillbook.operators.numbering import number_in_parts, number_rows, running_max_before
 
 
 def test_number_rows_matches_sorting(spark):
@@ -86,3 +86,17 @@ def test_hot_group_is_split_over_slices(spark):
         spark.conf.set(key, before)
     assert [r["k"] for r in hot] == [i for i in range(20000) if i % 10]
     assert [r["position"] for r in hot] == list(range(1, len(hot) + 1))
+
+
+def test_numbers_in_parts_equal_numbers_in_groups(spark):
+    # Most tickets belong to one store-day, which several slices share; lines repeat.
+    draw = random.Random(5)
+    tickets = [(t, "hot" if draw.random() < 0.8 else "cold", draw.randint(0, 50)) for t in range(400)]
+    rows = [(*ticket, draw.choice([None, 1, 2, 3])) for ticket in tickets for _ in range(draw.randint(1, 5))]
+    df = spark.createDataFrame(rows, "t long, g string, time int, i int").repartition(8)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got, expected = number_in_parts(df, ["g"], ["t"], ["time", "t"], ["i"]), number_rows(df, ["g"], ["time", "t", "i"])
+        assert sorted(map(str, got.select("g", "position", "t", "i").collect())) == sorted(map(str, expected.select("g", "position", "t", "i").collect()))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")

@@ -11,11 +11,11 @@ import os
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck_rows
-from tillbook.plans import accounting, articles, baskets, catch_up, delivery, exports, line_steps, reports, resume
+from tillbook.plans import accounting, articles, baskets, catch_up, delivery, exports, line_steps, reports, resume, schedules
 from tillbook.streaming import commands as stream_commands
 from tillbook.streaming import sales as stream_sales
 
-MODULES = (accounting, articles, baskets, catch_up, delivery, exports, line_steps, reports, resume)
+MODULES = (accounting, articles, baskets, catch_up, delivery, exports, line_steps, reports, resume, schedules)
 
 
 def _pairs():

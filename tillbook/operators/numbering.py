@@ -59,6 +59,45 @@ def number_rows(
     )
 
 
+def number_in_parts(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    part_cols: Sequence[str],
+    part_order: Sequence[str],
+    order_cols: Sequence[str],
+    name: str = "position",
+) -> DataFrame:
+    """``number_rows`` for rows that come in small parts, such as the lines of tickets.
+
+    A part has one value in each group column and in each column of
+    ``part_order``, by which the parts of a group follow each other.  Only the
+    parts' sizes are sorted and added up; rows are numbered within their part and
+    stay where a join by ``part_cols`` has put them.  ``df`` is computed twice, the
+    first time with these few columns.
+    """
+    given = [c for c in dict.fromkeys([*group_cols, *part_order]) if c not in part_cols]
+    sizes = df.groupBy(*part_cols).agg(*[F.min(c).alias(c) for c in given], F.count(F.lit(1)).alias("_n"))
+    parts = pin(
+        pin(sizes, "part-sizes").orderBy(*group_cols, *part_order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_rid", F.monotonically_increasing_id()),
+        "parts",
+    )
+    slices = parts.groupBy(*group_cols, "_part").agg(F.sum("_n").alias("_total"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.withColumn("_offset", F.coalesce(F.sum("_total").over(earlier), F.lit(0))).drop("_total")
+    inside = Window.partitionBy(*group_cols, "_part").orderBy("_rid").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("_offset") + F.coalesce("_inside", F.lit(0))
+    starts = parts.withColumn("_inside", F.sum("_n").over(inside)).join(slices, [*group_cols, "_part"]).select(*part_cols, before.alias("_before"))
+    own = F.row_number().over(Window.partitionBy(*part_cols).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols]))
+    return (
+        df.withColumn("_own", own)
+        .join(starts.hint("merge"), list(part_cols))
+        .withColumn(name, (F.col("_before") + F.col("_own")).cast("bigint"))
+        .drop("_own", "_before")
+    )
+
+
 def running_max_before(
     df: DataFrame,
     group_cols: Sequence[str],

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import money
 from tillbook.functions.timefmt import as_date, on_days, time_of_day
+from tillbook.operators.numbering import number_in_parts
 from tillbook.settings import DEFAULT_DATE_COL, DEFAULT_VAT_RATE, SALE_TIME_COLUMNS
 
 # Export order within a store-day: sale time, ticket, position on the ticket,
@@ -260,3 +261,8 @@ def export_columns(sales: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def order_columns() -> list[Column]:
     """Export order, ascending with nulls first."""
     return [F.col(c).asc_nulls_first() for c in ORDER_COLUMNS]
+
+
+def number_lines(sales: DataFrame) -> DataFrame:
+    """Add ``position``, the place of each line in its store-day's export."""
+    return number_in_parts(sales, STORE_KEY, ("device_id", "ticket_id"), ORDER_COLUMNS[:2], ORDER_COLUMNS[2:])
