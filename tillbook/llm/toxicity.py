@@ -8,7 +8,8 @@ judged by its worst passage: one insult alone, a negated or a reported one isn't
 enough, an aimed one is, and so are several that stand close together.
 
 English words of each kind are given.  Further insults, as word stems of any
-language, are learned from labelled texts.
+language, are learned from labelled texts and weigh as much as the given ones:
+no word is enough by itself.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.common import column, free_name, once_per_worker, text_udf
 from tillbook.session import pin
 
-INSULT, MARKED, THREAT, TARGET, NEGATION, REPORT, OTHER = "insult", "marked", "threat", "target", "negation", "report", "other"
+INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = "insult", "threat", "target", "negation", "report", "other"
 #: Symbols that transducers write for a threat with a target and for anything that counts less.
 AIMED = "aimed"
 
@@ -49,8 +50,8 @@ SAMPLE_ROWS = 6000
 STEM_LETTERS, LEAST_GAIN = range(3, 11), 14.0
 #: Share of a stem's texts that must be toxic, for stems that count wherever they stand and for dense ones.
 LEAST_SHARE, LEAST_DENSE_SHARE = 0.95, 0.65
-#: Some stems also begin harmless words; labelled texts teach these when they have one for so many characters, and
-#: then they weigh as much as a given insult: one alone isn't enough, several in a passage are.
+#: Some stems also begin harmless words; labelled texts teach these when they have one for so many characters.
+#: While stems are counted, DENSE marks those.
 CHARS_PER_HIT, DENSE = 1000, "+"
 #: Characters of a passage, in which weights add up.
 PASSAGE = 1000
@@ -111,28 +112,25 @@ def _threats() -> Transducer:
 
 
 def _weights() -> Transducer:
-    """What each written symbol counts by itself: ``marked`` words are those that
-    labelled texts show to be enough wherever they stand."""
-    own = {INSULT: 0.3, MARKED: 1.0, AIMED: 1.2}
+    """What each written symbol counts by itself."""
+    own = {INSULT: 0.3, AIMED: 1.2}
     return Transducer(lambda state, symbol: (state, symbol, own.get(symbol, 0.0)))
 
 
 def clause_grammar() -> dict[object, dict[str, tuple[object, str, float]]]:
     """The composed transition table."""
     whole = (
-        _threats().then(_after(TARGET, {INSULT: 1.5, MARKED: 1.5})).then(_after(NEGATION, {INSULT: 0.4, MARKED: 0.2, AIMED: 0.25}))
-        .then(_after(REPORT, {INSULT: 0.5, MARKED: 0.2, AIMED: 0.25})).then(_weights())
+        _threats().then(_after(TARGET, {INSULT: 1.5})).then(_after(NEGATION, {INSULT: 0.4, AIMED: 0.25}))
+        .then(_after(REPORT, {INSULT: 0.5, AIMED: 0.25})).then(_weights())
     )
-    return whole.compiled((INSULT, MARKED, THREAT, TARGET, NEGATION, REPORT, OTHER))
+    return whole.compiled((INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER))
 
 
 class ClauseScorer:
     """Scores texts by the grammar, with stems of insults and learned ones."""
 
     def __init__(self, learned: Iterable[str] = ()):
-        dense = [stem.removesuffix(DENSE) for stem in learned if stem.endswith(DENSE)]
-        certain = [stem for stem in learned if not stem.endswith(DENSE)]
-        self.stems = sorted({*INSULTS, *certain, *dense})
+        self.stems = sorted({*INSULTS, *learned})
         self.kinds = {word: kind for kind, words in WORDS.items() for word in words}
         self.table = clause_grammar()
         self.start = next(iter(self.table))
@@ -140,8 +138,7 @@ class ClauseScorer:
         for cue in {*self.stems, *WORDS[THREAT]}:
             self.cues.add_word(cue, len(cue))
         self.cues.make_automaton()
-        self.insult = re.compile("|".join(map(re.escape, self.stems)) or r"(?!)")
-        self.marked = re.compile("|".join(map(re.escape, certain)) or r"(?!)")
+        self.insult = re.compile("|".join(map(re.escape, self.stems)))
 
     def clauses(self, text: str) -> Iterator[tuple[int, str]]:
         """Start and text of clauses in which a word begins with an insult stem or a threat."""
@@ -160,7 +157,7 @@ class ClauseScorer:
         state = self.start
         for token in _TOKEN.finditer(clause):
             word = token[0]
-            kind = MARKED if self.marked.match(word) else INSULT if self.insult.match(word) else self.kinds.get(word, OTHER)
+            kind = INSULT if self.insult.match(word) else self.kinds.get(word, OTHER)
             state, _, weight = self.table[state][kind]
             if weight:
                 yield token.start(), weight
@@ -237,7 +234,7 @@ def learn_stems(labelled: DataFrame, text_col: str = "text", toxic_col: str = "t
         toxic = Counter(stem for stems in unexplained for stem in stems)
         best = max(toxic, key=lambda stem: (_gain(stem, toxic[stem], clean[stem], rate), not stem.endswith(DENSE), len(stem), stem), default=None)
         if best is None or _gain(best, toxic[best], clean[best], rate) < LEAST_GAIN:
-            return learned
+            return sorted({stem.removesuffix(DENSE) for stem in learned})
         learned.append(best)
         unexplained = [stems for stems in unexplained if best not in stems]
 
