@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import unicodedata
+from collections.abc import Iterator
 from decimal import Decimal
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions import money
+from tillbook.operators.components import components
 from tillbook.operators.sales import sale_lines
 from tillbook.plans import sql_fragments as q
 from tillbook.session import pin
@@ -99,3 +103,35 @@ SELECT device_id, ticket_id, idx_element, article_id, quantite, mtt_total,
        {q.cents(q.half_up('(got - expected)', '1000'))} AS difference
 FROM c WHERE 2 * got < expected OR got > 2 * expected
 """
+
+
+def _plain_names(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for labels in batches:
+        yield labels.map(lambda label: " ".join(unicodedata.normalize("NFKC", label).lower().split()))
+
+
+def same_products(names: DataFrame, prices: DataFrame) -> DataFrame:
+    """Articles that stand for one product: they share a name and the usual price,
+    directly or by way of others.
+
+    ``names`` holds ``article_id`` and ``libelle``, ``prices`` one ``unit_price``
+    for each ``article_id``.  Names are compared without regard to case, white
+    space and compatibility forms.  Each article is linked with the first one of
+    its name and price only, so a common name makes no more links than articles.
+    """
+    plain = F.pandas_udf(_plain_names, "string")
+    labels = names.where("libelle is not null").select("article_id", "libelle").distinct().select("article_id", plain("libelle").alias("name"))
+    priced = prices.where("unit_price is not null").select("article_id", "unit_price")
+    named = pin(labels.where("name != ''").distinct().join(priced, "article_id"), "article-names")
+    first = named.groupBy("name", "unit_price").agg(F.min("article_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    groups = pin(components(named.join(first, ["name", "unit_price"]).select("a", F.col("article_id").alias("b"))), "products")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("articles"))
+    return groups.join(sizes, "component").withColumnRenamed("node", "article_id").join(priced, "article_id").select(
+        F.col("component").alias("product_id"), "article_id", "articles", "unit_price"
+    )
+
+
+def duplicate_articles(spark: SparkSession, base: str) -> DataFrame:
+    """Article numbers of the same product, to clean the chain's article list."""
+    sold = pin(sold_lines(spark, base).select("article_id", "device_id", "libelle", "quantite", "mtt_total", "sale_time"), "sold-lines")
+    return same_products(sold, catalogue(sold))
