@@ -46,6 +46,10 @@ STORE_KEY = ("device_id", "business_date")
 # the ticket side is about 60 bytes, so this stays near 60 MB per executor.
 BROADCAST_TICKET_LIMIT = 1_000_000
 
+# Lines that one task joins to their tickets, on average.  They take about 200 MB
+# to sort, some thirty times their compressed size, by which the planner deals.
+LINES_PER_TASK = 500_000
+
 
 def active(flag: Column | str) -> Column:
     """A cancel flag lets its row through when it is null or exactly 0."""
@@ -175,9 +179,13 @@ def sale_lines(
     first_day: date | str | None = None,
     last_day: date | str | None = None,
     require_time: bool = True,
+    store_days: DataFrame | None = None,
 ) -> DataFrame:
     """Every exportable line with its ticket, sale time and VAT rate.
 
+    With ``store_days`` (``device_id, business_date``) only the sales of these;
+    the tickets of all others leave before they meet any line.
+
     Columns: ``device_id, business_date, ticket_id, idx_element, article_id,
     libelle, quantite, mtt_total, sale_time, user_id, vat_rate`` and, when
     ``cashiers`` is given, ``usr_nom`` (the same-till cashier's login or null).
@@ -191,6 +199,8 @@ def sale_lines(
         last_day=last_day,
         require_time=require_time,
     )
+    if store_days is not None:
+        t = t.join(store_days.select(*STORE_KEY), list(STORE_KEY), "left_semi").select(*t.columns)
     if cashiers is not None:
         # Looked up per ticket, before the ticket-line join: tickets are a few
         # times fewer than lines, and the big join stays on the ticket key.
@@ -198,7 +208,7 @@ def sale_lines(
     if first_day is not None and not lines.isStreaming:
         t, lines = meet_few_tickets(t, lines)
     else:
-        t = t.hint("merge")
+        t, lines = meet_all_tickets(t, lines)
     rate = F.col("store_rate") if stores is not None else money.rate_lit(vat_rate)
     return exportable_line_items(lines).join(t, ["device_id", "ticket_id"], "inner").withColumn(
         "vat_rate", rate.cast(money.RATE)
@@ -219,8 +229,22 @@ def meet_few_tickets(
     from a compressed file size.
     """
     seen = tickets.agg(F.count(F.lit(1)).alias("n"), F.min("ticket_id").alias("low"), F.max("ticket_id").alias("high")).first()
-    lines = lines.where(F.col("mvm_caisse_id").between(F.lit(seen["low"]).cast("bigint"), F.lit(seen["high"]).cast("bigint")))
-    return (F.broadcast(tickets) if seen["n"] <= limit else tickets.hint("merge")), lines
+    near = lines.where(F.col("mvm_caisse_id").between(F.lit(seen["low"]).cast("bigint"), F.lit(seen["high"]).cast("bigint")))
+    return (F.broadcast(tickets), near) if seen["n"] <= limit else meet_all_tickets(tickets, near, lines)
+
+
+def meet_all_tickets(tickets: DataFrame, lines: DataFrame, counted: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Deal tickets and lines by ticket into tasks for a sort-merge join.
+
+    The number of tasks grows with the lines, so that each sorts a bounded number
+    of rows.  ``counted`` are lines to count instead, such as the whole table, of
+    which only file footers are read.
+    """
+    if lines.isStreaming:
+        return tickets.hint("merge"), lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, -(-(lines if counted is None else counted).count() // LINES_PER_TASK))
+    return tickets.repartition(tasks, "device_id", "ticket_id").hint("merge"), lines.repartition(tasks, "device_id", "mvm_caisse_id")
 
 
 def with_cashier(df: DataFrame, cashiers: DataFrame, user_col: str = "user_id") -> DataFrame:
