@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.sales import active, exportable_tickets
+from tillbook.operators.sales import active, exportable_tickets, meet_all_tickets
 from tillbook.plans import sql_fragments as q
 from tillbook.session import pin
 from tillbook.sources.tables import load_tables
@@ -47,8 +47,9 @@ def articles_bought_together(spark: SparkSession, base: str, min_share: Decimal
     much more often than by chance they are bought together."""
     t = load_tables(spark, base)
     tickets = exportable_tickets(t.tickets, require_time=False).select("device_id", "ticket_id")
-    sold = t.ticket_lines.where(active("is_annule") & (F.col("mtt_total") > 0)).select("device_id", F.col("mvm_caisse_id").alias("ticket_id"), "article_id")
-    return frequent_pairs(pin(sold.join(tickets.hint("merge"), ["device_id", "ticket_id"]).distinct(), "basket-items"), min_share)
+    tickets, lines = meet_all_tickets(tickets, t.ticket_lines)
+    sold = lines.where(active("is_annule") & (F.col("mtt_total") > 0)).select("device_id", F.col("mvm_caisse_id").alias("ticket_id"), "article_id")
+    return frequent_pairs(pin(sold.join(tickets, ["device_id", "ticket_id"]).distinct(), "basket-items"), min_share)
 
 
 ARTICLES_BOUGHT_TOGETHER_SQL = f"""
