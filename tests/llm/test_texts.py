@@ -40,6 +40,15 @@ def test_byte_pairs_equal_the_library_and_round_trip(spark):
         assert codec.encode(text) == known.encode_ordinary(text)
 
 
+def test_only_chunks_that_come_again_are_remembered():
+    codec = byte_pairs.BytePairCodec(byte_pairs.load_ranks(byte_pairs.default_ranks_path()))
+    once = [codec.encode(f" q{i}x") for i in range(2000)]
+    assert len(codec.memo) < 100 and " q" in codec.memo
+    for _ in range(2):
+        assert [codec.encode(f" q{i}x") for i in range(2000)] == once
+    assert " q7x" in codec.memo
+
+
 def test_word_piece_counts_equal_greedy_matching():
     draw = random.Random(2)
 

@@ -32,8 +32,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE = "\t-\r \x85\xa0  -     　"
 _CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
-#: Distinct chunks of under 100 characters that a task remembers before it starts afresh.
-MEMO_CHUNKS = 500_000
+#: Distinct chunks of under 100 characters that a worker remembers before it starts afresh, about 280 bytes each.
+MEMO_CHUNKS = 200_000
+#: Slots, a byte each, that show which chunks came before: only those that come again are remembered.
+SEEN_SLOTS = 1 << 21
 
 
 class PerfectIndex:
@@ -95,6 +97,7 @@ class BytePairCodec:
         self.coarse = pattern == SPLIT_PATTERN
         self.pieces = {rank: piece for piece, rank in ranks.items()}
         self.memo: dict[str, tuple[int, ...]] = {}
+        self.seen = bytearray(SEEN_SLOTS)
 
     def merge(self, token: bytes) -> list[int]:
         """Ids of a token outside the vocabulary, merged pair by pair."""
@@ -131,9 +134,13 @@ class BytePairCodec:
             whole = self.index.get(token)
             ids = tuple(self.merge(token)) if whole is None else (whole,)
         if len(chunk) < 100:
-            if len(self.memo) >= MEMO_CHUNKS:
-                self.memo.clear()
-            self.memo[chunk] = ids
+            slot = hash(chunk) % SEEN_SLOTS
+            if self.seen[slot]:
+                if len(self.memo) >= MEMO_CHUNKS:
+                    self.memo.clear()
+                    self.seen = bytearray(SEEN_SLOTS)
+                self.memo[chunk] = ids
+            self.seen[slot] = 1
         return ids
 
     def encode(self, text: str) -> list[int]:
