@@ -264,6 +264,19 @@ def test_cards_and_comments_are_not_the_main_text(spark):
     assert [texts[i] for i in (2, 3, 4)] == ["a short report on frogs", "a short report on toads", "the whole page lies in a named frame"]
 
 
+def test_articles_lose_what_their_host_puts_into_each(spark):
+    # Made-up pages: the invitation stands unmarked inside every article of a host.
+    invitation = "<div>join our readers today and get the best stories of the week by post each friday morning at no cost</div>"
+    stories = [" ".join(f"{w}{n}" for n in range(30)) for w in ("owl", "bat", "bee", "mouse")]
+    copied = "a story that two pages of the host tell in the very same words, with all that belongs to it and nothing left out"
+    pages = [("a", f"<article><p>{story}</p>{invitation}</article>") for story in stories]
+    pages += [("b", f"<article><p>{copied}</p></article><p>page {i}</p>") for i in range(4)]
+    pages += [("c", f"<article><p>{copied}</p><p>version {i}</p></article>") for i in range(4)]
+    df = spark.createDataFrame([(i, f"http://{host}.example/{i}", html) for i, (host, html) in enumerate(pages)], "page_id long, url string, html string")
+    texts = {r["page_id"]: r["text"] for r in page_text.main_text(df).collect()}
+    assert [texts[i] for i in range(12)] == [*stories, *[copied] * 4, *(f"{copied}\n\nversion {i}" for i in range(4))]
+
+
 def test_repeated_runs_equal_a_plain_count():
     draw = random.Random(7)
     streams = [(page, draw.choices("ab", k=draw.randint(1, 40))) for page in range(6) for _ in range(2)]
