@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import random
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillbook.llm import mixing, shingle_join, url_lists, vector_groups
+from tillbook.llm.common import leaving_no_memory
 from tillbook.operators.components import components
 
 
@@ -150,3 +153,20 @@ def test_rules_of_any_depth_match(spark):
     captures = spark.createDataFrame([(1, url, day)], "page_id long, url string, fetched_at timestamp_ntz")
     assert url_lists.judge_captures(captures, entries).first()["rules"] == sorted(rules[:3])
     assert not url_lists.judge_captures(captures, entries.limit(0)).first()["blocked"]
+
+
+def test_group_functions_give_freed_memory_back():
+    held = []
+
+    def group(table: pa.Table) -> pa.Table:
+        pieces = [bytearray(2000) for _ in range(100_000)]
+        held.append(pieces.pop())  # the last piece keeps the allocator from shrinking by itself
+        return table
+
+    def resident() -> int:
+        with open("/proc/self/statm") as sizes:
+            return int(sizes.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    before = resident()
+    leaving_no_memory(group)(pa.table({"id": [1]}))
+    assert resident() - before < 50_000_000

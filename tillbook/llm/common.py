@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import re
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,4 +86,25 @@ def once_per_worker(key: str, make: Callable[[], object]) -> object:
 def forget_earlier_jobs() -> None:
     """Frees what earlier jobs have kept in this worker process."""
     _made.clear()
+    give_memory_back()
+
+
+def give_memory_back() -> None:
+    """Returns freed memory to the system.  Allocators keep it otherwise, also
+    while the worker idles and the executor needs it for joins."""
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
+def leaving_no_memory(function: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """A function of one group, after which freed memory goes back to the system."""
+
+    @wraps(function)
+    def run(table: pa.Table) -> pa.Table:
+        out = function(table)
+        give_memory_back()
+        return out
+
+    return run

@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.common import column, forget_earlier_jobs, free_name, lower_ascii
+from tillbook.llm.common import column, forget_earlier_jobs, free_name, give_memory_back, leaving_no_memory, lower_ascii
 from tillbook.operators.components import components
 from tillbook.session import pin
 
@@ -280,6 +280,7 @@ def _identified(rows: DataFrame, partition: Partition, words: int, bits: int) ->
                     size = 0
             yield batch_of(len(texts), id=batch.column(0), **dict(zip(("n", "set", "sketch", "pack", "place"), zip(*texts))))
         yield pack()
+        give_memory_back()
 
     return rows.mapInArrow(packed, schema)
 
@@ -294,6 +295,7 @@ def _repeated(packed: DataFrame, bits: int) -> DataFrame:
     repeat; of those with the same owners in a bucket, one is enough."""
     low_bits = _low_bits(bits)
 
+    @leaving_no_memory
     def repeated(table: pa.Table) -> pa.Table:
         start, counts = table["bucket"][0].as_py() << low_bits, table["n"].to_pylist()
         prints = np.concatenate([start + np.cumsum(_unpressed(steps, n)) for n, steps in zip(counts, table["steps"])])
@@ -352,6 +354,7 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         for batch in (whole.slice(start, 500) for whole in batches for start in range(0, whole.num_rows, 500)):
             made = [(known, s) for known, text in zip(batch.column(0).to_pylist(), batch.column(1)) if len(s := shingle_set(text.as_py() or "", words)) and set_id(s) == known]
             yield pa.record_batch([pa.array([known for known, _ in made], pa.int64()), _lists([s for _, s in made])], ["set", "shingles"])
+        give_memory_back()
 
     def shingles_of(wanted: DataFrame) -> DataFrame:
         """Shingles of sets, from the texts; a short list of ids goes to the
@@ -406,6 +409,7 @@ def _rest(compared: DataFrame, sketches: DataFrame, shingles_of: Callable[[DataF
     places = columns.unionByName(rows).groupBy("centre", "set", "row", "column")
     places = places.agg(F.bool_or("odd").alias("left"), F.bool_or(~F.col("odd")).alias("right")).join(sketches, "set")
 
+    @leaving_no_memory
     def narrow(table: pa.Table) -> pa.Table:
         ids, size = table["set"].to_numpy(), table["n"].to_numpy()
         on_left, on_right = (table[side].to_numpy() for side in ("left", "right"))
@@ -430,6 +434,7 @@ def _rest(compared: DataFrame, sketches: DataFrame, shingles_of: Callable[[DataF
     kept = pin(places.groupBy("centre", "row", "column").applyInArrow(narrow, "centre long, row long, column long, set long, left boolean, right boolean"), "blocks")
     blocks = kept.join(shingles_of(kept.select("set")), "set")
 
+    @leaving_no_memory
     def compare(table: pa.Table) -> pa.Table:
         on_left, on_right = table["left"].to_numpy(), table["right"].to_numpy()
         ids, lists = table["set"].to_numpy(), table["shingles"].combine_chunks()
