@@ -35,6 +35,16 @@ def test_components(spark):
     assert all(got.get(n, n) == low for n, low in expected.items())
 
 
+def test_packed_signatures_go_once_they_are_used(spark):
+    texts = [(i, " ".join(f"w{(i // 2 * 7 + k) % 90}" for k in range(40))) for i in range(20)]
+    root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    earlier = set(os.listdir(root))
+    groups = shingle_join.similar_groups(spark.createDataFrame(texts, "doc_id long, text string"))
+    left = {name.split("-")[0] for name in set(os.listdir(root)) - earlier}
+    assert "found" in left and "identified" not in left
+    assert {row["doc_id"]: row["component_id"] for row in groups.collect()} == {i: i // 2 * 2 for i in range(20)}
+
+
 @pytest.mark.parametrize(("block", "words", "percent"), [(1000, 3, 90), (7, 5, 80), (7, 2, 50)])
 def test_similar_documents_equal_brute_force(spark, monkeypatch, block, words, percent):
     monkeypatch.setattr(shingle_join, "BLOCK", block)

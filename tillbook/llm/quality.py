@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.common import WORD, column, free_name
+from tillbook.llm.common import WORD, column, forget_earlier_jobs, free_name, give_memory_back
 from tillbook.session import pin
 
 ORDER = 5
@@ -121,6 +121,7 @@ def count_grams(documents: DataFrame, text_col: str = "text", lang_col: str = "l
     texts of a language.  Null languages count as one language of their own."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_earlier_jobs()
         held: dict[str | None, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
 
         def merged(lang) -> tuple[np.ndarray, np.ndarray]:
@@ -148,6 +149,7 @@ def count_grams(documents: DataFrame, text_col: str = "text", lang_col: str = "l
             if sum(len(keys) for parts in held.values() for keys, _ in parts) > TASK_GRAMS:
                 yield from passed_on()
         yield from passed_on()
+        give_memory_back()
 
     rows = documents.select(column(documents, lang_col).cast("string").alias("lang"), column(documents, text_col).alias("text"))
     return rows.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
@@ -282,6 +284,7 @@ def text_scores(documents: DataFrame, carry: Sequence[str] = (), text_col: str =
 
     @F.arrow_udf(", ".join(f"{name} long" for name in _FIELDS) + ", log_sum double, others array<long>")
     def scores(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        forget_earlier_jobs()
         models = shared.value
         for text_array, lang_array in batches:
             texts = [text or "" for text in text_array.to_pylist()]
@@ -308,6 +311,7 @@ def text_scores(documents: DataFrame, carry: Sequence[str] = (), text_col: str =
                             missed[i] = grams[begin:end][~found[begin:end]]
             columns = [*(pa.array(stats[:, k]) for k in range(stats.shape[1])), pa.array(lengths), pa.array(sums), pa.array(missed, pa.list_(pa.int64()))]
             yield pa.StructArray.from_arrays(columns, [*_FIELDS, "log_sum", "others"])
+        give_memory_back()
 
     lang = column(documents, lang_col).cast("string")
     name = free_name(documents, "_scores")
@@ -356,7 +360,7 @@ def quality_verdicts(documents: DataFrame, carry: Sequence[str] = ("doc_id",), t
     name of a new one.
     """
     repeats = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    scored = pin(text_scores(documents, carry, text_col, lang_col).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repeats), "quality")
+    scored = pin(text_scores(documents, carry, text_col, lang_col).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repeats), "quality", compression="zstd")
     # One row for each language.
     bands = F.broadcast(perplexity_bands(scored.where(~F.col("base_failed"))).withColumnRenamed("lang", "_l"))
     reach = BAND_WIDTH * F.sqrt(F.col("between") ** 2 + F.col("within") ** 2 / F.greatest("n_scored", F.lit(1)))

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.common import column, forget_earlier_jobs, free_name, give_memory_back, leaving_no_memory, lower_ascii
 from tillbook.operators.components import components
-from tillbook.session import pin
+from tillbook.session import pin, pinned_meanwhile
 
 #: Largest over smallest set size of a band.
 BAND_RATIO = 1.4
@@ -332,11 +332,12 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     partition = Partition(similarity, {row["bits"]: row["texts"] for row in lengths if row["bits"]})
 
     bits = 40 if not lengths else min(60, SPARE_BITS + math.ceil(math.log2(2 + 2 * sum(row["words"] or 0 for row in lengths))))
-    identified = pin(_identified(rows, partition, words, bits), "identified")
-    base = identified.where("bucket is null").select("id", "n", "set", "sketch")
-    shared = _repeated(identified.where("bucket is not null").select("bucket", "n", "pack", "steps", "owners"), bits)
-    owners = identified.where("place is not null").select("pack", "place", "set")
-    found = pin(shared.join(owners, ["pack", "place"]).select("set", "signature").distinct(), "found")
+    # Packed signatures take more room than all that follows, so they go as soon as the repeated ones are known.
+    with pinned_meanwhile(_identified(rows, partition, words, bits), "identified") as identified:
+        base = pin(identified.where("bucket is null").select("id", "n", "set", "sketch"), "sets")
+        shared = _repeated(identified.where("bucket is not null").select("bucket", "n", "pack", "steps", "owners"), bits)
+        owners = identified.where("place is not null").select("pack", "place", "set")
+        found = pin(shared.join(owners, ["pack", "place"]).select("set", "signature").distinct(), "found")
     # Of signatures that the same sets share, one is enough.
     same = found.groupBy("signature").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("set")).alias("who")).where("n > 1")
     members = pin(found.join(same.groupBy("n", "who").agg(F.min("signature").alias("signature")).select("signature"), "signature"), "candidates")
